@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import plain_int32
-from sluice.operators.profiling import approx_quartiles, describe_numeric
+from sluice.operators.profiling import approx_quartiles, describe_numeric, describe_sql
 from sluice.operators.ranking import top_n, top_n_per_group
 from sluice.session import use_utc
 from sluice.tables import INVOICE_LINES, read_table
@@ -351,6 +351,9 @@ def invoice_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_numeric(lines(spark, data_dir), ["quantity", "unit_price", "customer_id"])
 
 
+INVOICE_DESCRIBE_NUMERIC_SQL = describe_sql("invoice_lines", ["quantity", "unit_price", "customer_id"])
+
+
 def invoice_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of quantity and unit price (bounded-memory sketch)."""
     return approx_quartiles(lines(spark, data_dir), ["quantity", "unit_price"])
