@@ -40,13 +40,13 @@ def decode_play_messages(messages: DataFrame, value_col: str = "msg_value",
     Output: the ``keep`` columns, song_id, event_seconds, region, action and
     event_time.  Malformed messages stay as rows with missing fields.
     """
-    event = decode_payload(value_col)
-    return messages.select(
+    parsed = messages.select(*keep, decode_payload(value_col).alias("__event"))
+    return parsed.select(
         *keep,
-        event["song_id"].alias("song_id"),
-        event["timestamp"].alias("event_seconds"),
-        event["region"].alias("region"),
-        event["action"].alias("action"),
+        F.col("__event.song_id").alias("song_id"),
+        F.col("__event.timestamp").alias("event_seconds"),
+        F.col("__event.region").alias("region"),
+        F.col("__event.action").alias("action"),
     ).withColumn("event_time", epoch_seconds_to_timestamp("event_seconds"))
 
 
