@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sluice.functions.parsing import plain_int32
 from sluice.operators.profiling import approx_quartiles, describe_numeric, describe_sql
 from sluice.operators.ranking import top_n, top_n_per_group
-from sluice.session import use_utc
+from sluice.session import new_work_path, use_utc
+from sluice.sources.csv import inferred_types, read_inferred_csv, read_typed_csv, write_csv
 from sluice.tables import INVOICE_LINES, read_table
 
 # The classic eight-column invoice schema of the retail exports.
@@ -357,3 +358,44 @@ INVOICE_DESCRIBE_NUMERIC_SQL = describe_sql("invoice_lines", ["quantity", "unit_
 def invoice_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of quantity and unit price (bounded-memory sketch)."""
     return approx_quartiles(lines(spark, data_dir), ["quantity", "unit_price"])
+
+
+# ------------------------------------------------------------------ CSV files
+
+def load_typed_invoices(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
+    """Load landed invoice CSV text into the typed invoice table.
+
+    Reads the CSV (header, the eight-column schema, time pattern
+    ``M/d/yyyy H:m``) permissively: a field that does not parse as its type,
+    such as a cancellation's invoice number, becomes NULL and its row is
+    kept.  The typed table is written as Parquet to ``output_path`` and
+    returned from there.
+    """
+    use_utc(spark)
+    typed = read_typed_csv(spark, csv_path, INVOICE_SCHEMA, INVOICE_TIME_FORMAT)
+    typed.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def infer_invoice_types(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The column types Spark infers for landed invoice CSV text (no schema given)."""
+    return inferred_types(read_inferred_csv(spark, csv_path))
+
+
+def csv_roundtrip(spark: SparkSession, typed: DataFrame, path: str) -> DataFrame:
+    """Write typed invoices as CSV (header, NULL as empty, ``M/d/yyyy H:m``) and read them back."""
+    write_csv(typed, path, timestamp_format=INVOICE_TIME_FORMAT)
+    return read_typed_csv(spark, path, INVOICE_SCHEMA, INVOICE_TIME_FORMAT)
+
+
+def invoice_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice lines after a round trip through CSV with the fixed schema."""
+    return csv_roundtrip(spark, typed_invoices(lines(spark, data_dir)),
+                         new_work_path(spark, "invoice-csv"))
+
+
+INVOICE_CSV_ROUNDTRIP_SQL = f"""
+SELECT {_INVOICE_NO_SQL} AS InvoiceNo, stock_code AS StockCode, description AS Description,
+       quantity AS Quantity, invoice_date AS InvoiceDate, CAST(unit_price AS FLOAT) AS UnitPrice,
+       customer_id AS CustomerId, country AS Country
+FROM invoice_lines"""

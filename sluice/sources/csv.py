@@ -48,9 +48,15 @@ def read_positional_csv(spark: SparkSession, path: str, names: Sequence[str]) ->
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
               timestamp_format: str | None = None) -> None:
-    """Write UTF-8 CSV with a header; NULL is written as an empty field."""
+    """Write UTF-8 CSV with a header; NULL is written as an empty field.
+
+    Leading and trailing spaces are kept, and fields holding the delimiter or
+    a quote are quoted, so text reads back unchanged.
+    """
     writer = (df.write.mode(mode).option("header", "true").option("encoding", "UTF-8")
-              .option("nullValue", "").option("emptyValue", '""'))
+              .option("nullValue", "").option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
     if timestamp_format:
         writer = writer.option("timestampFormat", timestamp_format)
     writer.csv(path)

@@ -87,3 +87,20 @@ def test_quartiles_approx_rank_error(spark, mid_dir):
             lo = sum(x < v for x in values)
             hi = sum(x <= v for x in values)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("which", ["mid", "odd"])
+def test_csv_roundtrip_keeps_values(spark, mid_dir, odd_dir, which):
+    data_dir = mid_dir if which == "mid" else odd_dir
+    df = retail.invoice_csv_roundtrip(spark, data_dir)
+    assert_matches_sql(df, data_dir, retail.INVOICE_CSV_ROUNDTRIP_SQL)
+
+
+def test_csv_roundtrip_odd_text(spark, tmp_path):
+    # made-up descriptions with delimiters, quotes and spaces; an empty string is
+    # left out because CSV with NULL written as an empty field reads it as NULL
+    texts = ['RED, WHITE MUG', 'SIGN "HOME"', 'TRAILING  ', '  LEADING', None]
+    rows = [(i, "1", t, 1, None, 1.5, None, "X") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, retail.INVOICE_SCHEMA)
+    back = retail.csv_roundtrip(spark, df, str(tmp_path / "csv")).orderBy("InvoiceNo")
+    assert [r.Description for r in back.collect()] == texts
