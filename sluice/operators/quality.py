@@ -14,7 +14,8 @@ missing_count, unexpected_count, unexpected_percent, observed_value.
 
 All value-level rules are evaluated in a single aggregation over the table;
 a uniqueness rule adds one grouped count on its column, whose partial
-aggregation keeps a hot key from landing whole in one task.
+aggregation keeps a hot key from landing whole in one task, and a quantile
+rule finds its exact quantiles by distributed selection first.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType)
 
 from sluice.functions.parsing import is_missing, nan_to_null
+from sluice.operators.quantiles import exact_quantiles
 
 RESULT_SCHEMA = StructType([
     StructField("expectation", StringType(), True),
@@ -150,9 +152,10 @@ def _value_rule(df: DataFrame, rule: Rule, idx: int) -> tuple[list[Column], Colu
     if rule.kind == "quantiles":
         c = nan_to_null(F.col(rule.column).cast("double"))
         qs, ranges = rule.params["quantiles"], rule.params["ranges"]
-        aggs = [F.count_if(c.isNull()).alias(p + "m"),
-                F.percentile(c, F.array(*[F.lit(q) for q in qs])).alias(p + "q")]
-        m, q = F.col(p + "m"), F.col(p + "q")
+        found = exact_quantiles(df, [rule.column], qs)[rule.column]
+        aggs = [F.count_if(c.isNull()).alias(p + "m")]
+        m = F.col(p + "m")
+        q = F.array(*[F.lit(v).cast("double") for v in found])
         outside = [F.when(~q[i].between(F.lit(lo), F.lit(hi)) | q[i].isNull(), 1).otherwise(0)
                    for i, (lo, hi) in enumerate(ranges)]
         u = reduce(lambda x, y: x + y, outside)
