@@ -41,12 +41,16 @@ def event_time_counts(plays: DataFrame, lateness: str = LATENESS, duration: str
                     .agg(F.count(F.lit(1)).alias("count")))
 
 
-def processing_time_counts(plays: DataFrame, duration: str = WINDOW) -> DataFrame:
+def processing_time_counts(plays: DataFrame, duration: str = WINDOW,
+                           keep_state: str = "1 minute") -> DataFrame:
     """Counts per arrival window, the window being taken from the processing time.
 
-    Arrival-time windows never receive late data, but without a watermark their
-    state is kept for the life of the query.
+    Arrival time only moves forward, so no event is ever late; the watermark on
+    it (``keep_state`` behind the latest batch time) only frees the state of
+    windows that can no longer change.
     """
-    return _flatten(plays.groupBy(F.window(F.current_timestamp(), duration).alias("w"),
-                                  "region", "song_id")
+    arrived = (plays.withColumn("arrival_time", F.current_timestamp())
+               .withWatermark("arrival_time", keep_state))
+    return _flatten(arrived.groupBy(F.window("arrival_time", duration).alias("w"),
+                                    "region", "song_id")
                     .agg(F.count(F.lit(1)).alias("count")))

@@ -156,3 +156,19 @@ def test_empty_batches_are_skipped(spark, tmp_path):
     start_update_feed(event_time_counts(stream_of(spark, str(folder))),
                       lambda b, i: calls.append(i), str(tmp_path / "ckpt")).awaitTermination()
     assert calls == []
+
+
+def test_arrival_counts_sum_to_region_song_totals(spark, replay, tmp_path):
+    from sluice.streaming.counts import processing_time_counts
+
+    folder, messages = replay
+    feed = str(tmp_path / "feed")
+    start_update_feed(processing_time_counts(stream_of(spark, folder)),
+                      lambda b, i: write_batch(b, feed, i), str(tmp_path / "ckpt")).awaitTermination()
+    summed = (latest_counts(spark.read.parquet(feed)).groupBy("region", "song_id")
+              .agg(F.sum("count").alias("n")))
+    totals = (plays.plays_only(decode_play_messages(messages)).groupBy("region", "song_id")
+              .agg(F.count(F.lit(1)).alias("plays")))
+    cond = summed.region.eqNullSafe(totals.region) & summed.song_id.eqNullSafe(totals.song_id)
+    joined = summed.join(totals, cond, "full")
+    assert joined.filter(~F.col("n").eqNullSafe(F.col("plays"))).count() == 0
