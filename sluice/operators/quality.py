@@ -196,4 +196,5 @@ def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             parts.append((i, _unique_rule(df, r).select(F.lit(i).alias("__order"),
                                                          F.struct("*").alias("r"))))
     combined = reduce(lambda a, b: a.unionByName(b), [p for _, p in parts])
-    return combined.orderBy("__order").select("r.*")
+    return (combined.orderBy("__order").select("r.*")
+            .select(*[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA.fields]))

@@ -14,7 +14,7 @@ queries plan as per-task top-k followed by a tiny final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import plain_int32
@@ -102,6 +102,17 @@ SELECT {_INVOICE_NO_SQL} AS InvoiceNo, description AS Description, unit_price AS
 FROM invoice_lines"""
 
 
+def invoice_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-total projection with its computed total dropped again."""
+    return invoice_line_total(spark, data_dir).drop("LineTotal")
+
+
+INVOICE_LINE_FIELDS_SQL = f"""
+SELECT {_INVOICE_NO_SQL} AS InvoiceNo, description AS Description, unit_price AS UnitPrice,
+       quantity AS Quantity
+FROM invoice_lines"""
+
+
 # -------------------------------------------------------------------- filters
 
 def invoice_bulk_pricey_lines(spark: SparkSession, data_dir: str) -> DataFrame:

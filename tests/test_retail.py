@@ -6,7 +6,7 @@ from tests.support import assert_matches_sql, duck
 
 WITH_SQL = [
     "invoice_select_columns", "invoice_first_five_columns", "invoice_high_value_flag",
-    "invoice_line_total", "invoice_bulk_pricey_lines", "invoice_bulk_or_pricey_lines",
+    "invoice_line_total", "invoice_line_fields", "invoice_bulk_pricey_lines", "invoice_bulk_or_pricey_lines",
     "invoice_large_quantity_lines", "invoice_global_sums", "invoice_quantity_stats",
     "invoice_distinct_customers", "invoice_distinct_invoices", "invoice_distinct_numbers",
     "invoice_distinct_lines", "invoice_line_counts", "invoice_quantity_spread",
