@@ -81,17 +81,20 @@ SHOP_SALES_HISTOGRAM_SQL = histogram_sql(_COMPLETE_SQL, "sales")
 
 
 def run_sales_profile(spark: SparkSession, sales: DataFrame, report_path: str,
-                      histogram_path: str) -> tuple[DataFrame, DataFrame]:
+                      histogram_path: str, audit_path: str | None = None
+                      ) -> tuple[DataFrame, DataFrame]:
     """Audit, clean, normalise, describe and bin daily sales.
 
     Returns ``(missing_counts, statistics)``: the missing values per column
     before cleaning, and the eight-row description of ``sales`` and
-    ``sales_normalized`` after it.  The statistics are written to
-    ``report_path`` as UTF-8 CSV with a header, and the 20-bin histogram of
-    kept sales to ``histogram_path`` as a Parquet table
-    (bin, lower, upper, frequency).
+    ``sales_normalized`` after it.  The audit is written to ``audit_path``
+    (when given) and the statistics to ``report_path``, both as UTF-8 CSV
+    with a header; the 20-bin histogram of kept sales goes to
+    ``histogram_path`` as a Parquet table (bin, lower, upper, frequency).
     """
     audit = missing_counts(sales)
+    if audit_path:
+        write_csv(audit.coalesce(1), audit_path)
     kept = drop_missing(sales)
     normalised = zscore(kept, "sales")
     statistics = describe_numeric(normalised, ["sales", "sales_normalized"])
@@ -104,7 +107,8 @@ def sales_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics report of daily shop sales (after writing it and the histogram)."""
     base = new_work_path(spark, "sales-profile")
     _, statistics = run_sales_profile(spark, daily_sales(spark, data_dir),
-                                      f"{base}/summary_csv", f"{base}/sales_histogram")
+                                      f"{base}/summary_csv", f"{base}/sales_histogram",
+                                      f"{base}/missing_values_csv")
     return statistics
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 import time
 
 import pytest
@@ -59,12 +60,14 @@ def test_leaderboard_equals_batch_answer_after_restart(spark, replay, tmp_path):
     early = str(tmp_path / "early")
     os.makedirs(early)
     for name in sorted(os.listdir(folder))[:3]:
-        os.symlink(f"{folder}/{name}", f"{early}/{name}")
+        shutil.copytree(f"{folder}/{name}", f"{early}/{name}")
+        time.sleep(0.05)
     board = TrendingLeaderboard(str(tmp_path / "board"))
     board.start(stream_of(spark, early), str(tmp_path / "ckpt")).awaitTermination()
     partial = board.table(spark).count()
     for name in sorted(os.listdir(folder))[3:]:
-        os.symlink(f"{folder}/{name}", f"{early}/{name}")
+        shutil.copytree(f"{folder}/{name}", f"{early}/{name}")
+        time.sleep(0.05)
     board.start(stream_of(spark, early), str(tmp_path / "ckpt")).awaitTermination()
     assert 0 < partial
     assert _board_counts(board.table(spark)) == _board_counts(expected)
@@ -105,12 +108,8 @@ def test_changed_counts_rank_differs_from_true_standing(spark, tmp_path):
     assert [r.song_id for r in board.table(spark).orderBy("rn").collect()] == ["a", "b", "c"]
 
 
-def test_event_time_counts_respect_lateness_bounds(spark, replay, tmp_path):
-    folder, messages = replay
-    feed = str(tmp_path / "feed")
-    start_update_feed(event_time_counts(stream_of(spark, folder)),
-                      lambda b, i: write_batch(b, feed, i), str(tmp_path / "ckpt")).awaitTermination()
-    counts = latest_counts(spark.read.parquet(feed))
+def assert_within_lateness_bounds(spark, counts, messages):
+    """Each count lies between its on-time events and all its events."""
     every = plays.window_counts(plays.plays_only(decode_play_messages(messages)))
     keys = ["window_start", "region", "song_id"]
     cond = [counts[k].eqNullSafe(every[k]) for k in keys]
@@ -129,6 +128,14 @@ def test_event_time_counts_respect_lateness_bounds(spark, replay, tmp_path):
     assert below.filter(F.col("c.count").isNull() | (F.col("c.count") < F.col("l.count"))).count() == 0
 
 
+def test_event_time_counts_respect_lateness_bounds(spark, replay, tmp_path):
+    folder, messages = replay
+    feed = str(tmp_path / "feed")
+    start_update_feed(event_time_counts(stream_of(spark, folder)),
+                      lambda b, i: write_batch(b, feed, i), str(tmp_path / "ckpt")).awaitTermination()
+    assert_within_lateness_bounds(spark, latest_counts(spark.read.parquet(feed)), messages)
+
+
 def test_late_event_beyond_allowance_is_dropped(spark, tmp_path):
     t0 = 1_700_000_000.0
     first = [("a", t0, "US", "play", t0), ("a", t0 + 3600, "US", "play", t0 + 3600)]
@@ -172,3 +179,21 @@ def test_arrival_counts_sum_to_region_song_totals(spark, replay, tmp_path):
     cond = summed.region.eqNullSafe(totals.region) & summed.song_id.eqNullSafe(totals.song_id)
     joined = summed.join(totals, cond, "full")
     assert joined.filter(~F.col("n").eqNullSafe(F.col("plays"))).count() == 0
+
+
+def test_event_time_counts_restart_without_double_counting(spark, replay, tmp_path):
+    # A restart may run one extra batch without data, which moves the watermark on
+    # earlier than an uninterrupted run would; the counts still obey the bounds.
+    folder, messages = replay
+    names = sorted(os.listdir(folder))
+    growing = tmp_path / "growing"
+    growing.mkdir()
+    feed, ckpt = str(tmp_path / "feed"), str(tmp_path / "ckpt")
+    for part in (names[:2], names[2:]):
+        for name in part:
+            # copies get increasing modification times, which fix the arrival order
+            shutil.copytree(f"{folder}/{name}", str(growing / name))
+            time.sleep(0.05)
+        start_update_feed(event_time_counts(stream_of(spark, str(growing))),
+                          lambda b, i: write_batch(b, feed, i), ckpt).awaitTermination()
+    assert_within_lateness_bounds(spark, latest_counts(spark.read.parquet(feed)), messages)
