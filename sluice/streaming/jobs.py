@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.session import new_work_path, use_utc
+from sluice.session import is_directory, new_work_path, use_utc
 from sluice.streaming.counts import event_time_counts, play_stream, processing_time_counts
 from sluice.streaming.feeds import batch_top_n, latest_counts, start_update_feed, write_batch
 from sluice.streaming.leaderboard import TrendingLeaderboard
@@ -32,10 +32,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _source(spark: SparkSession, data_dir: str):
     use_utc(spark)
-    # The recorded topic is one file among the raw tables; a file stream reads a
-    # folder, so the folder is watched with a filter on that file's name.
-    file_name = table_path(data_dir, PLAY_MESSAGES).rsplit("/", 1)[-1]
-    return play_stream(spark, data_dir.rstrip("/"), options={"pathGlobFilter": file_name})
+    path = table_path(data_dir, PLAY_MESSAGES)
+    if is_directory(spark, path):
+        return play_stream(spark, path)
+    # A topic stored as a single file: a file stream reads a folder, so the folder
+    # is watched with a filter on that file's name.
+    return play_stream(spark, data_dir.rstrip("/"), options={"pathGlobFilter": path.rsplit("/", 1)[-1]})
 
 
 def _record(path: str):

@@ -13,6 +13,7 @@ from sluice.plans import plays
 from sluice.sources.messages import MESSAGE_SCHEMA
 from sluice.streaming.counts import event_time_counts, play_stream
 from sluice.streaming.feeds import batch_top_n, latest_counts, start_update_feed, write_batch
+from sluice.streaming import jobs
 from sluice.streaming.leaderboard import TrendingLeaderboard
 
 
@@ -197,3 +198,13 @@ def test_event_time_counts_restart_without_double_counting(spark, replay, tmp_pa
         start_update_feed(event_time_counts(stream_of(spark, str(growing))),
                           lambda b, i: write_batch(b, feed, i), ckpt).awaitTermination()
     assert_within_lateness_bounds(spark, latest_counts(spark.read.parquet(feed)), messages)
+
+
+def test_stream_source_reads_a_table_folder(spark, small_dir, tmp_path):
+    data = tmp_path / "data"
+    spark.read.parquet(f"{small_dir}/play_messages.parquet").repartition(3).write.parquet(
+        str(data / "play_messages.parquet"))
+    from_folder = jobs.song_play_counts_event_time(spark, str(data))
+    from_file = jobs.song_play_counts_event_time(spark, small_dir)
+    assert sorted(map(tuple, from_folder.collect()), key=repr) == \
+        sorted(map(tuple, from_file.collect()), key=repr)

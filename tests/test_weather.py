@@ -41,3 +41,21 @@ def test_range_rules_inclusive(spark):
                                "temperature double, humidity double, wind_speed double")
     got = sorted(r.temperature for r in weather.clean_readings(df).collect())
     assert got == [0.0, 60.0]
+
+
+def test_csv_reload_rejects_non_numbers(spark, tmp_path):
+    # made-up readings file with a text value where a number belongs
+    path = tmp_path / "readings"
+    path.mkdir()
+    (path / "part-0.csv").write_text("time,temperature,humidity,wind_speed\n"
+                                     "2026-01-01T00:00:00.000000Z,1.5,,4\n"
+                                     "2026-01-01T01:00:00.000000Z,abc,50,4\n")
+    with pytest.raises(Exception):
+        weather.load_readings_csv(spark, str(path)).collect()
+    ok = tmp_path / "ok"
+    ok.mkdir()
+    (ok / "part-0.csv").write_text("time,temperature,humidity,wind_speed\n"
+                                   "2026-01-01T00:00:00.000000Z,1.5,,0\n")
+    row = weather.load_readings_csv(spark, str(ok)).first()
+    assert (row.temperature, row.humidity, row.wind_speed) == (1.5, None, 0.0)
+
