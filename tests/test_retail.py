@@ -104,3 +104,11 @@ def test_csv_roundtrip_odd_text(spark, tmp_path):
     df = spark.createDataFrame(rows, retail.INVOICE_SCHEMA)
     back = retail.csv_roundtrip(spark, df, str(tmp_path / "csv")).orderBy("InvoiceNo")
     assert [r.Description for r in back.collect()] == texts
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from sluice.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["plans.retail.top_selling_items", small_dir, "--output", out])
+    assert spark.read.parquet(out).columns == ["rank", "stock_code", "total_quantity"]
