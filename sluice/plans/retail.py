@@ -333,8 +333,15 @@ def country_distinct_customers_approx(spark: SparkSession, data_dir: str) -> Dat
 # ------------------------------------------------------------ sorts and limits
 
 def invoice_sort_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line in ascending unit price, NULL prices first (a range-partitioned sort)."""
-    return lines(spark, data_dir).orderBy(F.col("unit_price").asc_nulls_first())
+    """Every line in ascending unit price, NULL prices first (a range-partitioned sort).
+
+    Lines of equal price are ordered by a hash of the whole line.  The range
+    partitioner can then split a price shared by a large share of the lines
+    across tasks instead of sorting all of them in one; the hash is
+    deterministic, so a retried task reproduces the same order.
+    """
+    df = lines(spark, data_dir)
+    return df.orderBy(F.col("unit_price").asc_nulls_first(), F.xxhash64(*df.columns))
 
 
 def invoice_top_quantity_lines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
