@@ -1,15 +1,20 @@
 """The live leaderboard: true top three songs per region and 5-minute window.
 
-Update-mode counts only show what changed in a micro-batch, so ranking them
-per batch does not give the real top three; and a stateful count that must
-accept events late by any amount can never free its state.  Instead each
-micro-batch is counted on its own (a stateless aggregation) and its counts
-are written to a durable table, partitioned by window day and batch id.
-The leaderboard partitions of the days a batch touched are then recomputed
-from all stored counts of those days and replaced.
+Running counts per (window, region, song) are kept by Spark's stateful
+aggregation, checkpointed with the query, so every event counts exactly
+once however late it arrives.  In update mode each micro-batch delivers the
+current totals of the groups that changed.  Because counts only grow, the
+new top three of a window is the top three of its previous top three
+together with the changed totals: a song that is neither cannot overtake
+them.  Each batch therefore reads only the leaderboard rows of the days it
+touched, merges the changed totals, ranks, and replaces those days'
+partitions of the durable leaderboard table.
 
-Retried batches rewrite exactly their own partitions, so a query stopped
-and restarted from its checkpoint ends with the same table.
+Merging totals is idempotent, so a batch retried after a failure leaves
+the same table, and a query stopped and restarted from its checkpoint ends
+where an uninterrupted one would.  As nothing is ever late, the count state
+is never evicted; it holds one row per group (not per event), which the
+RocksDB state store provider keeps on disk at scale.
 """
 
 from __future__ import annotations
@@ -19,65 +24,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.plays import rank_top_songs
-from sluice.streaming.feeds import skip_empty, write_batch
+from sluice.session import is_directory, shared_dir
+from sluice.streaming.feeds import skip_empty
 
+BOARD_COLUMNS = ["window_start", "window_end", "region", "song_id", "count", "rn"]
+KEY_COLUMNS = ["window_start", "window_end", "region", "song_id"]
 
-def _window_counts(plays: DataFrame, duration: str) -> DataFrame:
+
+def running_counts(plays: DataFrame, duration: str = "5 minutes") -> DataFrame:
+    """Running play counts per event-time window, region and song (no lateness limit)."""
     return (plays.filter(F.col("event_time").isNotNull())
                  .groupBy(F.window("event_time", duration).alias("w"), "region", "song_id")
                  .agg(F.count(F.lit(1)).alias("count"))
                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "region", "song_id", "count",
-                         F.to_date(F.col("w.start")).alias("window_day")))
+                         "region", "song_id", "count"))
 
 
 class TrendingLeaderboard:
-    """A durable top-N table fed by a stream of decoded play events."""
+    """A durable top-N table kept current from a stream of decoded play events."""
 
     def __init__(self, path: str, n: int = 3, duration: str = "5 minutes"):
-        self.counts_path = f"{path}/window_counts"
         self.board_path = f"{path}/leaderboard"
         self.n = n
         self.duration = duration
 
-    def process(self, plays: DataFrame, batch_id: int) -> None:
-        """Fold one non-empty micro-batch of play events into the tables."""
-        delta = _window_counts(plays, self.duration).persist()
+    def merge(self, changed: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch of changed running totals into the leaderboard."""
+        spark = changed.sparkSession
+        changed = changed.withColumn("window_day", F.to_date("window_start")).persist()
         try:
-            write_batch(delta, self.counts_path, batch_id, ("window_day",))
-            days = [r[0] for r in delta.select("window_day").distinct().collect()]
+            days = [r[0] for r in changed.select("window_day").distinct().collect()]
+            candidates = changed.select(*KEY_COLUMNS, "count")
+            if is_directory(spark, self.board_path):
+                current = (spark.read.parquet(self.board_path)
+                           .filter(F.col("window_day").isin(days)).select(*KEY_COLUMNS, "count"))
+                candidates = candidates.unionByName(current)
+            totals = candidates.groupBy(*KEY_COLUMNS).agg(F.max("count").alias("count"))
+            board = rank_top_songs(totals, self.n).withColumn("window_day", F.to_date("window_start"))
+            # the new rows are derived from the partitions they replace: cut the lineage
+            # through the shared checkpoint folder before overwriting them
+            shared_dir(spark)
+            board = board.checkpoint(eager=True)
+            (board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("window_day").parquet(self.board_path))
         finally:
-            delta.unpersist()
-        self.refresh(plays.sparkSession, days)
-
-    def refresh(self, spark: SparkSession, days) -> None:
-        """Recompute and replace the leaderboard partitions of ``days``."""
-        if not days:
-            return
-        stored = spark.read.parquet(self.counts_path).filter(F.col("window_day").isin(days))
-        totals = (stored.groupBy("window_start", "window_end", "region", "song_id")
-                        .agg(F.sum("count").alias("count")))
-        board = rank_top_songs(totals, self.n).withColumn("window_day", F.to_date("window_start"))
-        (board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("window_day").parquet(self.board_path))
+            changed.unpersist()
 
     def start(self, plays: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run the stream of play events into the leaderboard."""
-        writer = (plays.writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(skip_empty(self.process)))
+        writer = (running_counts(plays, self.duration).writeStream.outputMode("update")
+                  .option("checkpointLocation", checkpoint)
+                  .foreachBatch(skip_empty(self.merge)))
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The current leaderboard: window_start, window_end, region, song_id, count, rn."""
-        columns = ["window_start", "window_end", "region", "song_id", "count", "rn"]
-        try:
-            return spark.read.parquet(self.board_path).select(*columns)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
+        if not is_directory(spark, self.board_path):
             return spark.createDataFrame(
                 [], "window_start timestamp, window_end timestamp, region string, "
                     "song_id string, count bigint, rn int")
-
+        return spark.read.parquet(self.board_path).select(*BOARD_COLUMNS)

@@ -75,14 +75,20 @@ def test_leaderboard_equals_batch_answer_after_restart(spark, replay, tmp_path):
 
 
 def test_leaderboard_batches_are_idempotent(spark, tmp_path):
-    events = [("a", 600.0, "US", "play", 601)] * 4 + [("b", 610.0, "US", "play", 611)] * 3
-    batch = decode_play_messages(make_messages(spark, events),
-                                 keep=("kafka_partition", "msg_offset", "broker_ts"))
+    # made-up running totals of one window, delivered twice as by a retried batch
+    rows = [(dt.datetime(2026, 3, 2, 0, 0), dt.datetime(2026, 3, 2, 0, 5), "US", song, n)
+            for song, n in (("a", 4), ("b", 3), ("c", 2), ("d", 1))]
+    changed = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, "
+                                          "region string, song_id string, count bigint")
     board = TrendingLeaderboard(str(tmp_path / "b"))
-    board.process(batch, 0)
-    board.process(batch, 0)
+    board.merge(changed, 0)
+    board.merge(changed, 0)
     got = sorted((r.song_id, r["count"], r.rn) for r in board.table(spark).collect())
-    assert got == [("a", 4, 1), ("b", 3, 2)]
+    assert got == [("a", 4, 1), ("b", 3, 2), ("c", 2, 3)]
+    # a later total for a song outside the top three lets it climb in
+    board.merge(changed.filter("song_id = 'd'").withColumn("count", F.lit(5).cast("long")), 1)
+    got = sorted((r.song_id, r["count"], r.rn) for r in board.table(spark).collect())
+    assert got == [("a", 4, 2), ("b", 3, 3), ("d", 5, 1)]
 
 
 def test_changed_counts_rank_differs_from_true_standing(spark, tmp_path):
