@@ -31,16 +31,11 @@ def skip_empty(fn: BatchFn) -> BatchFn:
     return run
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows under ``batch_id=<id>``, replacing that batch's earlier output."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*extra_partitions, "batch_id").parquet(path))
-
-
-def record_to(path: str) -> BatchFn:
-    """A callback that records every non-empty batch's rows in a Parquet table."""
-    return skip_empty(lambda batch, batch_id: write_batch(batch, path, batch_id))
+       .partitionBy("batch_id").parquet(path))
 
 
 def start_update_feed(counts: DataFrame, callback: BatchFn, checkpoint: str,

@@ -51,24 +51,20 @@ class TrendingLeaderboard:
     def merge(self, changed: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of changed running totals into the leaderboard."""
         spark = changed.sparkSession
-        changed = changed.withColumn("window_day", F.to_date("window_start")).persist()
-        try:
-            days = [r[0] for r in changed.select("window_day").distinct().collect()]
-            candidates = changed.select(*KEY_COLUMNS, "count")
-            if is_directory(spark, self.board_path):
-                current = (spark.read.parquet(self.board_path)
-                           .filter(F.col("window_day").isin(days)).select(*KEY_COLUMNS, "count"))
-                candidates = candidates.unionByName(current)
-            totals = candidates.groupBy(*KEY_COLUMNS).agg(F.max("count").alias("count"))
-            board = rank_top_songs(totals, self.n).withColumn("window_day", F.to_date("window_start"))
-            # the new rows are derived from the partitions they replace: cut the lineage
-            # through the shared checkpoint folder before overwriting them
-            shared_dir(spark)
-            board = board.checkpoint(eager=True)
-            (board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("window_day").parquet(self.board_path))
-        finally:
-            changed.unpersist()
+        days = [r[0] for r in changed.select(F.to_date("window_start")).distinct().collect()]
+        candidates = changed.select(*KEY_COLUMNS, "count")
+        if is_directory(spark, self.board_path):
+            current = (spark.read.parquet(self.board_path)
+                       .filter(F.col("window_day").isin(days)).select(*KEY_COLUMNS, "count"))
+            candidates = candidates.unionByName(current)
+        totals = candidates.groupBy(*KEY_COLUMNS).agg(F.max("count").alias("count"))
+        board = rank_top_songs(totals, self.n).withColumn("window_day", F.to_date("window_start"))
+        # the new rows are derived from the partitions they replace: cut the lineage
+        # through the shared checkpoint folder before overwriting them
+        shared_dir(spark)
+        board = board.checkpoint(eager=True)
+        (board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("window_day").parquet(self.board_path))
 
     def start(self, plays: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run the stream of play events into the leaderboard."""
