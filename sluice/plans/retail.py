@@ -417,3 +417,31 @@ SELECT {_INVOICE_NO_SQL} AS InvoiceNo, stock_code AS StockCode, description AS D
        quantity AS Quantity, invoice_date AS InvoiceDate, CAST(unit_price AS FLOAT) AS UnitPrice,
        customer_id AS CustomerId, country AS Country
 FROM invoice_lines"""
+
+
+# ------------------------------------------------------------- sales report
+
+def invoice_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, invoices and lines per country and calendar month (UTC).
+
+    Revenue sums unit price times quantity over all lines, so cancellations
+    and adjustments net off; invoices counts distinct numeric invoice numbers.
+    One hash aggregation with a map-side partial step; the distinct count
+    shuffles on (country, month, invoice), which spreads the dominant country.
+    """
+    df = lines(spark, data_dir)
+    return (df.select("country", F.year("invoice_date").alias("year"),
+                      F.month("invoice_date").alias("month"), invoice_number(),
+                      (F.col("unit_price") * F.col("quantity")).alias("value"))
+              .groupBy("country", "year", "month")
+              .agg(F.sum("value").alias("revenue"),
+                   F.count_distinct("InvoiceNo").alias("invoices"),
+                   F.count(F.lit(1)).alias("lines")))
+
+
+INVOICE_COUNTRY_REVENUE_SQL = f"""
+SELECT country, CAST(year(invoice_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(invoice_date AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       sum(unit_price * quantity) AS revenue, count(DISTINCT {_INVOICE_NO_SQL}) AS invoices,
+       count(*) AS lines
+FROM invoice_lines GROUP BY ALL"""

@@ -172,3 +172,20 @@ def weather_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEATHER_ETL_SQL = f"""
 SELECT {_SUMMARY_SQL} FROM ({WEATHER_RANGE_CLEAN_SQL}) HAVING count(*) > 0"""
+
+
+def weather_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and mean temperature per station and UTC day, over cleaned readings."""
+    return (weather_range_clean(spark, data_dir)
+            .groupBy("station_code", F.to_date("reading_time").alias("reading_date"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.min("temperature").alias("min_temp"),
+                 F.max("temperature").alias("max_temp"),
+                 F.avg("temperature").alias("avg_temp")))
+
+
+WEATHER_DAILY_EXTREMES_SQL = f"""
+SELECT station_code, CAST(reading_time AT TIME ZONE 'UTC' AS DATE) AS reading_date,
+       count(*) AS readings, min(temperature) AS min_temp, max(temperature) AS max_temp,
+       avg(temperature) AS avg_temp
+FROM ({WEATHER_RANGE_CLEAN_SQL}) GROUP BY ALL"""
