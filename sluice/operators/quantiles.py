@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,9 +71,17 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     """
     columns = list(columns)
     stats = stats or value_stats(df, columns)
-    values = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("c"), _values(df, c).alias("x")) for i, c in enumerate(columns)])))
-    values = values.filter(F.col("x").isNotNull())
+
+    def values_in(ranges: list[tuple[int, float, float]] | None) -> DataFrame:
+        """Values in long form (column index, value); with ``ranges``, only rows inside one."""
+        source = df
+        if ranges:
+            inside = [F.col(columns[i]).cast("double").between(F.lit(lo), F.lit(hi))
+                      for i, lo, hi in ranges]
+            source = df.filter(reduce(lambda a, b: a | b, inside))
+        return source.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("c"), _values(df, c).alias("x"))
+            for i, c in enumerate(columns)]))).filter(F.col("x").isNotNull())
 
     # open[(column, rank)] = [low, high, values below low]; found[(column, rank)] = value
     open_ranges: dict[tuple[int, int], list] = {}
@@ -96,7 +105,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             break
         # targets sharing a range are counted once; distinct ranges of a column never overlap
         ranges = sorted({(i, lo, hi) for (i, _), (lo, hi, _) in open_ranges.items()})
-        rows = _bucket_counts(values, ranges, buckets, log_scale)
+        # after the first round the open ranges are narrow: filter rows before expanding them
+        rows = _bucket_counts(values_in(None if log_scale else ranges), ranges, buckets, log_scale)
         for (i, r), (lo, hi, below) in list(open_ranges.items()):
             rid = ranges.index((i, lo, hi))
             seen = below
