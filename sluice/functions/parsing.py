@@ -46,11 +46,15 @@ def nan_to_null(c: Column | str) -> Column:
 def blank_to_null_double(text: Column | str) -> Column:
     """CSV text as a double: an empty field is NULL, other text must parse.
 
-    The cast is strict (ANSI), so text that is not a number fails the job
-    instead of silently becoming NULL.
+    Text that is not a number fails the job instead of silently becoming
+    NULL, whatever the session's ANSI setting.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.nullif(c, F.lit("")).cast("double")
+    present = F.nullif(c, F.lit(""))
+    parsed = present.try_cast("double")
+    return F.when(present.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("not a number: "), present)).cast("double")
+                  ).otherwise(parsed)
 
 
 def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:

@@ -43,5 +43,5 @@ def flatten_weather_responses(responses: DataFrame) -> DataFrame:
                              F.posexplode(F.col("h")["time"]).alias("i", "t"))
     return exploded.select(
         "response_id", "station_code",
-        F.to_timestamp("t", HOUR_FORMAT).alias("reading_time"),
+        F.try_to_timestamp("t", F.lit(HOUR_FORMAT)).alias("reading_time"),
         *[F.get(F.col("h")[n], F.col("i")).alias(n) for n in READING_FIELDS])

@@ -59,3 +59,18 @@ def test_csv_reload_rejects_non_numbers(spark, tmp_path):
     row = weather.load_readings_csv(spark, str(ok)).first()
     assert (row.temperature, row.humidity, row.wind_speed) == (1.5, None, 0.0)
 
+
+
+def test_non_numbers_fail_without_ansi(spark):
+    from sluice.functions.parsing import blank_to_null_double
+
+    df = spark.createDataFrame([("1.5",), ("",), ("abc",)], "t string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        good = df.filter("t != 'abc'").select(blank_to_null_double("t"))
+        assert sorted(r[0] is None for r in good.collect()) == [False, True]
+        with pytest.raises(Exception, match="not a number: abc"):
+            df.select(blank_to_null_double("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
