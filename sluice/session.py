@@ -44,14 +44,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for files the jobs write.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local session, a new local folder is made and
-    registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
+    neither is set, a local session gets a new local folder, registered as the
+    checkpoint folder; on a cluster that is an error, because executors on
+    other machines could not see a local folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="sluice-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     if spark.sparkContext.getCheckpointDir() is None:
