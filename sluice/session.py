@@ -18,9 +18,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "sluice", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs assume."""
+                  shuffle_partitions: int | None = None,
+                  rocksdb_state: bool = True) -> SparkSession:
+    """Create or reuse a session with the settings the jobs assume.
+
+    Streaming state goes to the RocksDB state store by default, which keeps
+    large state (the live leaderboard's running counts) on local disk and
+    checkpoints it incrementally instead of holding it all in memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +39,8 @@ def build_session(app_name: str = "sluice", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.showConsoleProgress", "false"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
