@@ -33,18 +33,21 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                         topic: str | None = None, max_files_per_trigger: int | None = None,
-                        options: dict | None = None) -> DataFrame:
-    """Subscribe to messages from the earliest offset as a streaming DataFrame.
+                        options: dict | None = None,
+                        starting_offsets: str = "earliest") -> DataFrame:
+    """Subscribe to messages as a streaming DataFrame.
 
     ``fmt="kafka"``: ``source`` is the bootstrap server list and ``topic`` the
-    subscription.  ``fmt="parquet"``: ``source`` is a replay folder.
+    subscription, read from ``starting_offsets`` (``earliest`` or ``latest``)
+    on the first run; a restarted query resumes from its checkpoint.
+    ``fmt="parquet"``: ``source`` is a replay folder, read from its first file.
     """
     options = dict(options or {})
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source)
                   .option("subscribe", topic)
-                  .option("startingOffsets", "earliest"))
+                  .option("startingOffsets", starting_offsets))
         for k, v in options.items():
             reader = reader.option(k, v)
         return _from_kafka(reader.load())
