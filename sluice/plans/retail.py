@@ -144,17 +144,22 @@ INVOICE_LARGE_QUANTITY_LINES_SQL = "SELECT * FROM invoice_lines WHERE quantity >
 
 # ----------------------------------------------------------------- aggregates
 
-def invoice_global_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_sums(df: DataFrame) -> DataFrame:
     """Total quantity and the truncated sum of unit prices (the inventory value).
 
     Prices carry two decimals, so they are summed as exact decimals and the
-    sum is truncated toward zero.
+    sum is truncated toward zero into a 64-bit integer.
     """
-    return lines(spark, data_dir).agg(
+    return df.agg(
         F.sum("quantity").cast("long").alias("TotalQuantity"),
         F.sum(F.col("unit_price").cast("decimal(18,2)")).cast("long").alias("InventoryValue"))
 
 
+def invoice_global_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total quantity and the truncated sum of unit prices over all invoice lines."""
+    return global_sums(lines(spark, data_dir))
+
+
 INVOICE_GLOBAL_SUMS_SQL = """
 SELECT CAST(sum(quantity) AS BIGINT) AS TotalQuantity,
        CAST(trunc(sum(CAST(unit_price AS DECIMAL(18,2)))) AS BIGINT) AS InventoryValue

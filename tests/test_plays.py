@@ -63,3 +63,14 @@ def test_counts_reconcile_with_totals(spark, odd_dir):
     assert joined.filter(~F.col("n").eqNullSafe(F.col("count"))).count() == 0
     _, n = duck(odd_dir, "SELECT count(*) FROM play_messages")
     assert plays.play_messages_decode(spark, odd_dir).count() == n[0][0]
+
+
+def test_ties_keep_the_lowest_song_keys(spark):
+    import datetime as dt
+
+    start, end = dt.datetime(2026, 3, 2, 0, 0), dt.datetime(2026, 3, 2, 0, 5)
+    rows = [(start, end, "US", s, 2) for s in ("404", "101", "303", "202")]
+    counts = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, region string, "
+                                         "song_id string, count bigint")
+    got = [(r.song_id, r.rn) for r in plays.rank_top_songs(counts).orderBy("rn").collect()]
+    assert got == [("101", 1), ("202", 2), ("303", 3)]

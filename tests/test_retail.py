@@ -112,3 +112,10 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     out = str(tmp_path / "top")
     main(["plans.retail.top_selling_items", small_dir, "--output", out])
     assert spark.read.parquet(out).columns == ["rank", "stock_code", "total_quantity"]
+
+
+@pytest.mark.parametrize("prices,expected", [([1.2, 1.5], 2), ([3_000_000_000.25, 0.25], 3_000_000_000),
+                                             ([-2.7], -2), ([None], None)])
+def test_inventory_value_truncates(spark, prices, expected):
+    df = spark.createDataFrame([(1, p) for p in prices], "quantity int, unit_price double")
+    assert retail.global_sums(df).first().InventoryValue == expected
