@@ -34,7 +34,8 @@ BUCKETS = 1024
 MAX_ROUNDS = 64
 
 
-def _values(df: DataFrame, column: str) -> Column:
+def numeric_values(df: DataFrame, column: str) -> Column:
+    """The column as a double, with floating-point NaN as NULL."""
     c = F.col(column).cast("double")
     return nan_to_null(c) if is_floating(df.schema[column].dataType) else c
 
@@ -55,9 +56,9 @@ def rank_targets(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]
 
 def value_stats(df: DataFrame, columns: Sequence[str]) -> dict:
     """Count, min and max of the non-missing values of each column (one aggregation)."""
-    row = df.agg(*[F.count(_values(df, c)).alias(f"n{i}") for i, c in enumerate(columns)],
-                 *[F.min(_values(df, c)).alias(f"lo{i}") for i, c in enumerate(columns)],
-                 *[F.max(_values(df, c)).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
+    row = df.agg(*[F.count(numeric_values(df, c)).alias(f"n{i}") for i, c in enumerate(columns)],
+                 *[F.min(numeric_values(df, c)).alias(f"lo{i}") for i, c in enumerate(columns)],
+                 *[F.max(numeric_values(df, c)).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
     return row.asDict()
 
 
@@ -80,7 +81,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                       for i, lo, hi in ranges]
             source = df.filter(reduce(lambda a, b: a | b, inside))
         return source.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("c"), _values(df, c).alias("x"))
+            F.struct(F.lit(i).alias("c"), numeric_values(df, c).alias("x"))
             for i, c in enumerate(columns)]))).filter(F.col("x").isNotNull())
 
     # open[(column, rank)] = [low, high, values below low]; found[(column, rank)] = value
