@@ -69,6 +69,7 @@ def test_ties_keep_the_lowest_song_keys(spark):
     import datetime as dt
 
     start, end = dt.datetime(2026, 3, 2, 0, 0), dt.datetime(2026, 3, 2, 0, 5)
+    # made-up counts: four songs tied in one window
     rows = [(start, end, "US", s, 2) for s in ("404", "101", "303", "202")]
     counts = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, region string, "
                                          "song_id string, count bigint")

@@ -64,6 +64,7 @@ def test_csv_reload_rejects_non_numbers(spark, tmp_path):
 def test_non_numbers_fail_without_ansi(spark):
     from sluice.functions.parsing import blank_to_null_double
 
+    # made-up CSV fields: a number, a blank and text
     df = spark.createDataFrame([("1.5",), ("",), ("abc",)], "t string")
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
