@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from sluice.sources.json_records import explode_records
 
 READING_FIELDS = ("temperature", "humidity", "wind_speed")
 
-HOURLY_SCHEMA = StructType([
-    StructField("hourly", StructType(
-        [StructField("time", ArrayType(StringType()), True)]
-        + [StructField(n, ArrayType(DoubleType()), True) for n in READING_FIELDS]), True),
-])
+# The hourly record: the hour stamp and one reading per sensor.
+HOURLY_FIELDS = StructType(
+    [StructField("time", StringType(), True)]
+    + [StructField(n, DoubleType(), True) for n in READING_FIELDS])
 
 # Hour stamps in the responses, read as UTC.
 HOUR_FORMAT = "yyyy-MM-dd'T'HH:mm"
@@ -34,14 +35,10 @@ def flatten_weather_responses(responses: DataFrame) -> DataFrame:
     A response stored twice yields its readings twice; nothing is range
     checked here.
     """
-    parsed = (responses
-              .filter(F.col("http_status") == 200)
-              .select("response_id", "station_code",
-                      F.from_json("body", HOURLY_SCHEMA)["hourly"].alias("h"))
-              .filter(F.col("h").isNotNull() & F.col("h")["time"].isNotNull()))
-    exploded = parsed.select("response_id", "station_code", "h",
-                             F.posexplode(F.col("h")["time"]).alias("i", "t"))
-    return exploded.select(
+    ok = responses.filter(F.col("http_status") == 200)
+    records = explode_records(ok, "body", HOURLY_FIELDS, "hourly", parallel_arrays=True,
+                              index_field="time", keep=("response_id", "station_code"))
+    return records.select(
         "response_id", "station_code",
-        F.try_to_timestamp("t", F.lit(HOUR_FORMAT)).alias("reading_time"),
-        *[F.get(F.col("h")[n], F.col("i")).alias(n) for n in READING_FIELDS])
+        F.try_to_timestamp("time", F.lit(HOUR_FORMAT)).alias("reading_time"),
+        *READING_FIELDS)

@@ -34,3 +34,29 @@ def test_publish_and_replay_a_topic_folder(spark, small_dir, tmp_path):
     assert back.select(cols).exceptAll(decoded.select(cols)).count() == 0
     assert back.count() == decoded.count()
     assert replayed.filter(F.col("msg_value").isNull()).count() == 0
+
+
+def test_json_records_in_both_shapes(spark, tmp_path):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from sluice.sources.json_records import explode_records, read_json_records
+
+    fields = StructType([StructField("t", StringType()), StructField("v", DoubleType())])
+    # made-up API documents: records as objects, as parallel arrays, and a broken one
+    docs = spark.createDataFrame([
+        (1, '{"data": {"rows": [{"t": "a", "v": 1}, {"t": "b", "v": null}]}}'),
+        (2, '{"data": {"rows": []}}'),
+        (3, '{"data": {"rows": [{"t": "c"'),
+    ], "id int, body string")
+    got = sorted(tuple(r) for r in explode_records(docs, "body", fields, "data.rows",
+                                                   keep=("id",)).collect())
+    assert got == [(1, "a", 1.0), (1, "b", None)]
+    parallel = spark.createDataFrame([(1, '{"h": {"t": ["a", "b", "c"], "v": [1.5, null]}}'),
+                                      (2, '{"h": 5}')], "id int, body string")
+    got = sorted(tuple(r) for r in explode_records(parallel, "body", fields, "h", parallel_arrays=True,
+                                                   keep=("id",)).collect())
+    assert got == [(1, "a", 1.5), (1, "b", None), (1, "c", None)]
+    (tmp_path / "one.json").write_text('{"data": {"rows": [{"t": "x", "v": 2.5}]}}\n')
+    (tmp_path / "two.json").write_text('{\n "data": {"rows": [{"t": "y", "v": 3}]}\n}\n')
+    files = read_json_records(spark, str(tmp_path), fields, "data.rows")
+    assert sorted(tuple(r) for r in files.collect()) == [("x", 2.5), ("y", 3.0)]
