@@ -38,7 +38,9 @@ def build_session(app_name: str = "sluice", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # checkpoint files of data no longer referenced are removed by Spark
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if rocksdb_state:
         builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if shuffle_partitions:
