@@ -56,7 +56,7 @@ def _missing_sql(table: str, columns: list[tuple[str, str]]) -> str:
         return f"{c} IS NULL OR isnan({c})" if ty in ("double", "float") else f"{c} IS NULL"
     return "\nUNION ALL\n".join(
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
-        f"count_if({cond(c, ty)}) AS missing FROM {table}" for c, ty in columns)
+        f"CAST(count_if({cond(c, ty)}) AS BIGINT) AS missing FROM {table}" for c, ty in columns)
 
 
 def _shape_sql(table: str, columns: list[tuple[str, str]]) -> str:

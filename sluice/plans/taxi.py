@@ -86,13 +86,13 @@ _RESULT = ("expectation, column_name, success, element_count, missing_count, une
 EXPECT_PASSENGER_COUNT_BETWEEN_SQL = f"""
 SELECT {_RESULT} FROM (
   SELECT 'expect_column_values_to_be_between' AS expectation, 'passenger_count' AS column_name,
-         count_if(passenger_count IS NOT NULL AND (passenger_count < 1 OR passenger_count > 6)) = 0
+         CAST(count_if(passenger_count IS NOT NULL AND (passenger_count < 1 OR passenger_count > 6)) AS BIGINT) = 0
            AS success,
-         count(*) AS element_count, count_if(passenger_count IS NULL) AS missing_count,
-         count_if(passenger_count IS NOT NULL AND (passenger_count < 1 OR passenger_count > 6))
+         count(*) AS element_count, CAST(count_if(passenger_count IS NULL) AS BIGINT) AS missing_count,
+         CAST(count_if(passenger_count IS NOT NULL AND (passenger_count < 1 OR passenger_count > 6)) AS BIGINT)
            AS unexpected_count,
-         CASE WHEN count(passenger_count) > 0 THEN 100.0 * count_if(passenger_count < 1
-              OR passenger_count > 6) / count(passenger_count) END AS unexpected_percent,
+         CASE WHEN count(passenger_count) > 0 THEN 100.0 * CAST(count_if(passenger_count < 1
+              OR passenger_count > 6) AS BIGINT) / count(passenger_count) END AS unexpected_percent,
          CAST(NULL AS VARCHAR) AS observed_value
   FROM taxi_trips)"""
 
@@ -103,9 +103,9 @@ _ANY_MISSING = " OR ".join(
 
 EXPECT_TRIP_ROWS_COMPLETE_SQL = f"""
 SELECT 'expect_row_values_to_be_complete' AS expectation, CAST(NULL AS VARCHAR) AS column_name,
-       count_if({_ANY_MISSING}) = 0 AS success, count(*) AS element_count,
-       CAST(NULL AS BIGINT) AS missing_count, count_if({_ANY_MISSING}) AS unexpected_count,
-       CASE WHEN count(*) > 0 THEN 100.0 * count_if({_ANY_MISSING}) / count(*) END
+       CAST(count_if({_ANY_MISSING}) AS BIGINT) = 0 AS success, count(*) AS element_count,
+       CAST(NULL AS BIGINT) AS missing_count, CAST(count_if({_ANY_MISSING}) AS BIGINT) AS unexpected_count,
+       CASE WHEN count(*) > 0 THEN 100.0 * CAST(count_if({_ANY_MISSING}) AS BIGINT) / count(*) END
          AS unexpected_percent,
        CAST(NULL AS VARCHAR) AS observed_value
 FROM taxi_trips"""
@@ -123,9 +123,9 @@ FROM t"""
 
 EXPECT_TOTAL_AT_LEAST_FARE_SQL = """
 WITH t AS (SELECT count(*) AS n,
-                  count_if(total_amount IS NULL OR isnan(total_amount) OR fare_amount IS NULL
-                           OR isnan(fare_amount)) AS m,
-                  count_if(total_amount < fare_amount) AS u FROM taxi_trips)
+                  CAST(count_if(total_amount IS NULL OR isnan(total_amount) OR fare_amount IS NULL
+                           OR isnan(fare_amount)) AS BIGINT) AS m,
+                  CAST(count_if(total_amount < fare_amount) AS BIGINT) AS u FROM taxi_trips)
 SELECT 'expect_column_pair_values_a_to_be_greater_than_or_equal_b' AS expectation,
        'total_amount,fare_amount' AS column_name, u = 0 AS success, n AS element_count,
        m AS missing_count, u AS unexpected_count,
