@@ -61,6 +61,8 @@ def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:
     """Fractional epoch seconds as a timestamp, rounded to the microsecond.
 
     The value is taken as seconds (not milliseconds) after 1970-01-01 UTC.
+    A value outside the timestamp range (or NaN) gives NULL rather than
+    failing the job.
     """
     c = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_micros(F.round(c * F.lit(1_000_000.0)).cast("long"))
+    return F.timestamp_micros(F.round(c * F.lit(1_000_000.0)).try_cast("long"))

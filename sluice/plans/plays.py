@@ -108,7 +108,7 @@ d AS (SELECT kafka_partition, msg_offset, j ->> '$.song_id' AS song_id,
              j ->> '$.region' AS region, j ->> '$.action' AS action
       FROM m)
 SELECT kafka_partition, msg_offset, song_id, event_seconds, region, action,
-       make_timestamp(CAST(round(event_seconds * 1000000) AS BIGINT)) AT TIME ZONE 'UTC'
+       make_timestamp(TRY_CAST(round(event_seconds * 1000000) AS BIGINT)) AT TIME ZONE 'UTC'
          AS event_time
 FROM d"""
 

@@ -75,3 +75,14 @@ def test_ties_keep_the_lowest_song_keys(spark):
                                          "song_id string, count bigint")
     got = [(r.song_id, r.rn) for r in plays.rank_top_songs(counts).orderBy("rn").collect()]
     assert got == [("101", 1), ("202", 2), ("303", 3)]
+
+
+def test_out_of_range_event_time_is_missing(spark):
+    # made-up payloads with absurd timestamps
+    payloads = [b'{"song_id": 1, "timestamp": 1e300, "region": "US", "action": "play"}',
+                b'{"song_id": 2, "timestamp": -1e300, "region": "US", "action": "play"}']
+    df = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)],
+                               "kafka_partition int, msg_offset long, msg_value binary")
+    got = decode_play_messages(df).collect()
+    assert [r.event_time for r in got] == [None, None]
+    assert [r.event_seconds for r in got] == [1e300, -1e300]
