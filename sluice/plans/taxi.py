@@ -80,21 +80,16 @@ def taxi_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAXI_FARE_HISTOGRAM_SQL = histogram_sql("SELECT fare_amount FROM taxi_trips", "fare_amount")
 
-_RESULT = ("expectation, column_name, success, element_count, missing_count, unexpected_count, "
-           "unexpected_percent, observed_value")
-
-EXPECT_PASSENGER_COUNT_BETWEEN_SQL = f"""
-SELECT {_RESULT} FROM (
-  SELECT 'expect_column_values_to_be_between' AS expectation, 'passenger_count' AS column_name,
-         CAST(count_if(passenger_count IS NOT NULL AND (passenger_count < 1 OR passenger_count > 6)) AS BIGINT) = 0
-           AS success,
-         count(*) AS element_count, CAST(count_if(passenger_count IS NULL) AS BIGINT) AS missing_count,
-         CAST(count_if(passenger_count IS NOT NULL AND (passenger_count < 1 OR passenger_count > 6)) AS BIGINT)
-           AS unexpected_count,
-         CASE WHEN count(passenger_count) > 0 THEN 100.0 * CAST(count_if(passenger_count < 1
-              OR passenger_count > 6) AS BIGINT) / count(passenger_count) END AS unexpected_percent,
-         CAST(NULL AS VARCHAR) AS observed_value
-  FROM taxi_trips)"""
+EXPECT_PASSENGER_COUNT_BETWEEN_SQL = """
+WITH t AS (SELECT count(*) AS n, count(passenger_count) AS checked,
+                  CAST(count_if(passenger_count IS NULL) AS BIGINT) AS m,
+                  CAST(count_if(passenger_count < 1 OR passenger_count > 6) AS BIGINT) AS u
+           FROM taxi_trips)
+SELECT 'expect_column_values_to_be_between' AS expectation, 'passenger_count' AS column_name,
+       u = 0 AS success, n AS element_count, m AS missing_count, u AS unexpected_count,
+       CASE WHEN checked > 0 THEN 100.0 * u / checked END AS unexpected_percent,
+       CAST(NULL AS VARCHAR) AS observed_value
+FROM t"""
 
 _ANY_MISSING = " OR ".join(
     f"{c} IS NULL" + (f" OR isnan({c})" if c in ("trip_distance", "fare_amount", "tip_amount",
@@ -102,13 +97,12 @@ _ANY_MISSING = " OR ".join(
     for c in TRIP_COLUMNS)
 
 EXPECT_TRIP_ROWS_COMPLETE_SQL = f"""
+WITH t AS (SELECT count(*) AS n, CAST(count_if({_ANY_MISSING}) AS BIGINT) AS u FROM taxi_trips)
 SELECT 'expect_row_values_to_be_complete' AS expectation, CAST(NULL AS VARCHAR) AS column_name,
-       CAST(count_if({_ANY_MISSING}) AS BIGINT) = 0 AS success, count(*) AS element_count,
-       CAST(NULL AS BIGINT) AS missing_count, CAST(count_if({_ANY_MISSING}) AS BIGINT) AS unexpected_count,
-       CASE WHEN count(*) > 0 THEN 100.0 * CAST(count_if({_ANY_MISSING}) AS BIGINT) / count(*) END
-         AS unexpected_percent,
+       u = 0 AS success, n AS element_count, CAST(NULL AS BIGINT) AS missing_count,
+       u AS unexpected_count, CASE WHEN n > 0 THEN 100.0 * u / n END AS unexpected_percent,
        CAST(NULL AS VARCHAR) AS observed_value
-FROM taxi_trips"""
+FROM t"""
 
 EXPECT_TRIP_ID_UNIQUE_SQL = """
 WITH k AS (SELECT trip_id, count(*) AS n FROM taxi_trips GROUP BY trip_id),

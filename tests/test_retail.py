@@ -6,7 +6,8 @@ from tests.support import assert_matches_sql, duck
 
 WITH_SQL = [
     "invoice_select_columns", "invoice_first_five_columns", "invoice_high_value_flag",
-    "invoice_line_total", "invoice_line_fields", "invoice_bulk_pricey_lines", "invoice_bulk_or_pricey_lines",
+    "invoice_line_total", "invoice_line_fields", "invoice_bulk_pricey_lines",
+    "invoice_bulk_or_pricey_lines",
     "invoice_large_quantity_lines", "invoice_global_sums", "invoice_quantity_stats",
     "invoice_distinct_customers", "invoice_distinct_invoices", "invoice_distinct_numbers",
     "invoice_distinct_lines", "invoice_line_counts", "invoice_quantity_spread",
@@ -30,7 +31,8 @@ def test_top_quantity_lines(spark, mid_dir, odd_dir, which):
     df = retail.invoice_top_quantity_lines(spark, data_dir)
     assert df.columns[-1] == "position"
     got = [(r.position, r.quantity, r.unit_price) for r in df.collect()]
-    _, expected = duck(data_dir, retail.INVOICE_TOP_QUANTITY_LINES_SQL.replace("SELECT *,", "SELECT quantity, unit_price,"))
+    sql = retail.INVOICE_TOP_QUANTITY_LINES_SQL.replace("SELECT *,", "SELECT quantity, unit_price,")
+    _, expected = duck(data_dir, sql)
     assert [g[0] for g in got] == list(range(1, 11))
     assert [(g[1], g[2]) for g in got] == [(e[0], e[1]) for e in expected]
 

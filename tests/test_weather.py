@@ -22,7 +22,8 @@ def test_flatten_edge_cases(spark):
             '"temperature": [1.5, null], "humidity": [50], "wind_speed": [4, 5, 6]}}')
     rows = [(1, "WS1", 200, body), (2, "WS1", 500, body), (3, "WS2", 200, body[:40]),
             (4, "WS2", 200, '{"error": true}')]
-    df = spark.createDataFrame(rows, "response_id long, station_code string, http_status int, body string")
+    df = spark.createDataFrame(rows, "response_id long, station_code string, http_status int, "
+                                     "body string")
     got = sorted(tuple(r) for r in flatten_weather_responses(df).collect())
     assert [(g[0], g[3], g[4], g[5]) for g in got] == [(1, 1.5, 50.0, 4.0), (1, None, None, 5.0)]
 
