@@ -12,9 +12,11 @@ rank is found by narrowing a value range:
    that holds it;
 3. a target is resolved when its bucket holds a single distinct value.
 
-The first round buckets on ``sign(x) * log1p(|x|)``, so a range spanning many
-orders of magnitude is cut into buckets of bounded ratio; later rounds use
-equal-width buckets, which shrink the range about B-fold per round.  Every
+The first round buckets on ``sign(x) * log1p(|x|)`` (clamped so infinities fall
+in the end buckets), so a range spanning many orders of magnitude is cut into
+buckets of bounded ratio; later rounds use equal-width buckets, which shrink
+the range about B-fold per round.  Each round puts a range's smallest and
+largest value in different buckets, so every round makes progress.  Every
 round is a scan with a map-side partial aggregation, so no task holds more
 than its own bucket counts, whatever the data size or skew.
 """
@@ -123,8 +125,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                 seen += count
             else:
                 raise RuntimeError("quantile rank outside its range")
-        # only the first round is log-scaled; its buckets have a bounded value ratio,
-        # so equal-width buckets are safe from then on
+        # after the first (log-scaled) round a range spans a bounded value ratio,
+        # so equal-width buckets shrink it quickly
         log_scale = False
     if open_ranges:
         raise RuntimeError("exact quantile selection did not converge")
@@ -138,29 +140,41 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     return out
 
 
+# log1p of the largest finite double is about 709.8; infinities are clamped just past it
+_LOG_LIMIT = 710.0
+
+
+def _log_scale(v):
+    if isinstance(v, Column):
+        return F.greatest(F.least(F.signum(v) * F.log1p(F.abs(v)), F.lit(_LOG_LIMIT)),
+                          F.lit(-_LOG_LIMIT))
+    if math.isinf(v):
+        return math.copysign(_LOG_LIMIT, v)
+    return math.copysign(math.log1p(abs(v)), v)
+
+
 def _bucket_counts(values: DataFrame, ranges: list[tuple[int, float, float]], buckets: int,
                    log_scale: bool) -> dict[int, list[tuple[int, int, float, float]]]:
-    """Per range: (bucket, count, min, max) of the values inside it, by bucket."""
-    c, x = F.col("c"), F.col("x")
-
-    def scale(v):
-        if not log_scale:
-            return v
-        return F.signum(v) * F.log1p(F.abs(v)) if isinstance(v, Column) else \
-            math.copysign(math.log1p(abs(v)), v)
+    """Per range: (bucket, count, min, max) of the values inside it, by bucket.
 
+    Buckets are equal-width in the value, or in its clamped log scale on the
+    first round and for any range too wide for a finite width (infinities).
+    """
+    c, x = F.col("c"), F.col("x")
     rid = F.lit(None).cast("int")
     bucket = F.lit(None).cast("int")
     for k in reversed(range(len(ranges))):
         i, lo, hi = ranges[k]
         inside = (c == i) & (x >= F.lit(lo)) & (x <= F.lit(hi))
+        use_log = log_scale or not math.isfinite(hi - lo)
+        scale = _log_scale if use_log else (lambda v: v)
         s_lo, s_hi = scale(lo), scale(hi)
         width = s_hi - s_lo
         if width > 0 and math.isfinite(width):
             pos = ((scale(x) - F.lit(s_lo)) / F.lit(width) * F.lit(float(buckets))).cast("int")
             b = F.greatest(F.least(pos, F.lit(buckets - 1)), F.lit(0))
         else:
-            b = F.lit(0)
+            b = F.when(x == F.lit(hi), F.lit(buckets - 1)).otherwise(F.lit(0))
         rid = F.when(inside, F.lit(k)).otherwise(rid)
         bucket = F.when(inside, b).otherwise(bucket)
     counted = (values.select(rid.alias("rid"), bucket.alias("b"), x)

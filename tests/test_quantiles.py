@@ -38,3 +38,12 @@ def test_empty_and_constant_columns(spark):
     df = spark.createDataFrame([(None, 5.0), (None, 5.0)], "a double, b double")
     got = exact_quantiles(df, ["a", "b"], [0.5])
     assert got == {"a": [None], "b": [5.0]}
+
+
+def test_infinities(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([(v,) for v in (-inf, 1.0, 2.0, 3.0, inf)], "x double")
+    assert exact_quantiles(df, ["x"], [0.0, 0.25, 0.5, 0.75, 1.0])["x"] == [-inf, 1.0, 2.0, 3.0, inf]
+    wide = spark.createDataFrame([(v,) for v in (1.0, 1e300, inf, inf)], "x double")
+    # interpolating between 1e300 and +inf gives +inf (NumPy's formula gives NaN there)
+    assert exact_quantiles(wide, ["x"], [0.25, 0.5])["x"] == [np.percentile([1.0, 1e300], 75), inf]
