@@ -30,7 +30,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType)
 
 from sluice.functions.parsing import is_missing, nan_to_null
-from sluice.operators.quantiles import exact_quantiles
+from sluice.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 
 RESULT_SCHEMA = StructType([
     StructField("expectation", StringType(), True),
@@ -107,6 +107,16 @@ def _result(rule: Rule, success: Column, element: Column, missing: Column | None
     )
 
 
+def _quantile_result(rule: Rule, n: Column, m: Column, q: Column) -> Column:
+    """Result of a quantile rule from the row count, missing count and found quantiles."""
+    ranges = rule.params["ranges"]
+    outside = [F.when(~q[i].between(F.lit(lo), F.lit(hi)) | q[i].isNull(), 1).otherwise(0)
+               for i, (lo, hi) in enumerate(ranges)]
+    u = reduce(lambda x, y: x + y, outside)
+    observed = F.array_join(F.transform(q, lambda v: v.cast("string")), ", ")
+    return _result(rule, u == 0, n, m, u, F.lit(len(ranges)), observed)
+
+
 def _value_rule(df: DataFrame, rule: Rule, idx: int) -> tuple[list[Column], Column]:
     """Aggregates for a rule and the result struct built from them."""
     n = F.col("__rows")
@@ -151,32 +161,27 @@ def _value_rule(df: DataFrame, rule: Rule, idx: int) -> tuple[list[Column], Colu
         return [], _result(rule, ok, n, None, None, None, F.lit(",".join(df.columns)))
     if rule.kind == "quantiles":
         c = nan_to_null(F.col(rule.column).cast("double"))
-        qs, ranges = rule.params["quantiles"], rule.params["ranges"]
-        found = exact_quantiles(df, [rule.column], qs)[rule.column]
+        found = exact_quantiles(df, [rule.column], rule.params["quantiles"])[rule.column]
         aggs = [F.count_if(c.isNull()).alias(p + "m")]
-        m = F.col(p + "m")
         q = F.array(*[F.lit(v).cast("double") for v in found])
-        outside = [F.when(~q[i].between(F.lit(lo), F.lit(hi)) | q[i].isNull(), 1).otherwise(0)
-                   for i, (lo, hi) in enumerate(ranges)]
-        u = reduce(lambda x, y: x + y, outside)
-        observed = F.array_join(F.transform(q, lambda v: v.cast("string")), ", ")
-        return aggs, _result(rule, u == 0, n, m, u, F.lit(len(qs)), observed)
+        return aggs, _quantile_result(rule, n, F.col(p + "m"), q)
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
-def _unique_rule(df: DataFrame, rule: Rule) -> DataFrame:
+def _unique_rule(df: DataFrame, rule: Rule, by: Sequence[str] = ()) -> DataFrame:
     c = rule.column
+    by = list(by)
     types = {f.name: f.dataType for f in df.schema.fields}
-    per_key = (df.select(F.col(c).alias("k"), is_missing(c, types[c]).alias("miss"))
-                 .groupBy("k", "miss").agg(F.count(F.lit(1)).alias("n")))
-    totals = per_key.agg(
+    per_key = (df.select(*by, F.col(c).alias("k"), is_missing(c, types[c]).alias("miss"))
+                 .groupBy(*by, "k", "miss").agg(F.count(F.lit(1)).alias("n")))
+    totals = per_key.groupBy(*by).agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("miss"), F.col("n")).otherwise(0)).alias("m"),
         F.sum(F.when(~F.col("miss") & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("u"))
     rows = F.coalesce(F.col("rows"), F.lit(0))
     m, u = F.coalesce(F.col("m"), F.lit(0)), F.coalesce(F.col("u"), F.lit(0))
     res = _result(rule, (u == 0) & (m == 0), rows, m, u, rows - m)
-    return totals.select(res.alias("r")).select("r.*")
+    return totals.select(*by, res.alias("r"))
 
 
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -193,8 +198,47 @@ def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         parts.append((0, one.select(F.inline(F.array(*structs)))))
     for i, r in enumerate(rules):
         if r.kind == "unique":
-            parts.append((i, _unique_rule(df, r).select(F.lit(i).alias("__order"),
-                                                         F.struct("*").alias("r"))))
+            parts.append((i, _unique_rule(df, r).select(F.lit(i).alias("__order"), "r")))
     combined = reduce(lambda a, b: a.unionByName(b), [p for _, p in parts])
     return (combined.orderBy("__order").select("r.*")
             .select(*[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA.fields]))
+
+
+def validate_by(df: DataFrame, rules: Sequence[Rule], by: dict[str, Column]) -> DataFrame:
+    """Evaluate ``rules`` separately for each group; one row per group and rule.
+
+    ``by`` names the group keys and the expressions that compute them (such as
+    the day of a timestamp); table-level rules still see the table's own
+    columns.  Output: the key columns, then the result columns, ordered by
+    key and rule.  Value rules share one grouped aggregation, a uniqueness
+    rule groups on (keys, value), and a quantile rule finds its quantiles per
+    group by distributed exact selection.
+    """
+    names = list(by)
+    keyed = df.select(*df.columns, *[expr.alias(name) for name, expr in by.items()])
+    parts = []
+    value_rules = [(i, r) for i, r in enumerate(rules) if r.kind not in ("unique", "quantiles")]
+    if value_rules:
+        aggs, structs = [F.count(F.lit(1)).alias("__rows")], []
+        for i, r in value_rules:
+            a, s = _value_rule(df, r, i)
+            aggs += a
+            structs.append(F.struct(F.lit(i).alias("__order"), s.alias("r")))
+        grouped = keyed.groupBy(*names).agg(*aggs)
+        parts.append(grouped.select(*names, F.inline(F.array(*structs))))
+    for i, r in enumerate(rules):
+        if r.kind == "unique":
+            parts.append(_unique_rule(keyed, r, names).select(*names, F.lit(i).alias("__order"), "r"))
+        elif r.kind == "quantiles":
+            c = nan_to_null(F.col(r.column).cast("double"))
+            base = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__rows"),
+                                             F.count_if(c.isNull()).alias("__m"))
+            found = grouped_exact_quantiles(keyed, names, r.column, r.params["quantiles"])
+            empty = F.array(*[F.lit(None).cast("double") for _ in r.params["quantiles"]])
+            q = F.coalesce(F.col("quantiles"), empty)
+            res = _quantile_result(r, F.col("__rows"), F.col("__m"), q)
+            parts.append(base.join(found, names, "left")
+                         .select(*names, F.lit(i).alias("__order"), res.alias("r")))
+    combined = reduce(lambda a, b: a.unionByName(b), parts)
+    return (combined.orderBy(*names, "__order").select(*names, "r.*")
+            .select(*names, *[F.col(f.name).cast(f.dataType) for f in RESULT_SCHEMA.fields]))

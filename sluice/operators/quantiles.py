@@ -187,3 +187,83 @@ def _bucket_counts(values: DataFrame, ranges: list[tuple[int, float, float]], bu
     for rows in out.values():
         rows.sort()
     return out
+
+
+def grouped_exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs: Sequence[float],
+                            buckets: int = BUCKETS, broadcast_limit: int = 100_000) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``column`` for each group of ``by``.
+
+    Returns one row per group with at least one value: the ``by`` columns and
+    ``quantiles`` (an array, one value per probability).  The selection runs
+    as in :func:`exact_quantiles`, with the open ranges of all groups kept in a
+    small DataFrame: each round joins the values to their group's open ranges
+    (broadcast when there are at most ``broadcast_limit`` ranges), counts them
+    per bucket with a partial aggregation, and moves every target rank into
+    its bucket.  A hot group is spread like any other rows, and each round's
+    state is checkpointed so the lineage stays short.
+    """
+    from pyspark.sql import Window
+
+    by = list(by)
+    spark = df.sparkSession
+    vals = df.select(*by, numeric_values(df, column).alias("x")).filter(F.col("x").isNotNull())
+    stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
+                                  F.max("x").alias("hi"))
+    # two target ranks per probability: floor((n-1)p) and the next one, capped at n-1
+    specs = []
+    for j, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        k = F.floor(pos).cast("long")
+        specs.append(F.struct(F.lit(2 * j).alias("t"), k.alias("r")))
+        specs.append(F.struct(F.lit(2 * j + 1).alias("t"),
+                              F.least(k + 1, F.col("n") - 1).alias("r")))
+    targets = (stats.select(*by, "n", "lo", "hi", F.inline(F.array(*specs)))
+                    .select(*by, "n", "t", "r", "lo", "hi", F.lit(0).cast("long").alias("below"),
+                            (F.col("lo") == F.col("hi")).alias("done"))
+                    .checkpoint())
+    keys = by + ["lo", "hi"]
+    for round_no in range(MAX_ROUNDS):
+        open_targets = targets.filter(~F.col("done"))
+        ranges = open_targets.select(*keys).distinct()
+        n_ranges = ranges.count()
+        if n_ranges == 0:
+            break
+        if n_ranges <= broadcast_limit:
+            ranges = F.broadcast(ranges)
+        lo, hi, x = F.col("lo"), F.col("hi"), F.col("x")
+        if round_no == 0:
+            s_x, s_lo, s_hi = _log_scale(x), _log_scale(lo), _log_scale(hi)
+        else:
+            finite = F.isnotnull(hi - lo) & (F.abs(hi - lo) < F.lit(float("inf")))
+            s_x = F.when(finite, x).otherwise(_log_scale(x))
+            s_lo = F.when(finite, lo).otherwise(_log_scale(lo))
+            s_hi = F.when(finite, hi).otherwise(_log_scale(hi))
+        width = s_hi - s_lo
+        pos = ((s_x - s_lo) / width * F.lit(float(buckets))).cast("int")
+        bucket = F.when(width > 0, F.greatest(F.least(pos, F.lit(buckets - 1)), F.lit(0))) \
+                  .otherwise(F.when(x == hi, F.lit(buckets - 1)).otherwise(F.lit(0)))
+        counts = (vals.join(ranges, by).filter((x >= lo) & (x <= hi))
+                  .select(*keys, bucket.alias("b"), x)
+                  .groupBy(*keys, "b")
+                  .agg(F.count(F.lit(1)).alias("cnt"), F.min("x").alias("b_lo"),
+                       F.max("x").alias("b_hi")))
+        ordered = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("before", F.coalesce(F.sum("cnt").over(ordered), F.lit(0)))
+        start = F.col("below") + F.col("before")
+        moved = (open_targets.join(counts, keys)
+                 .filter((F.col("r") >= start) & (F.col("r") < start + F.col("cnt")))
+                 .select(*by, "n", "t", "r", F.col("b_lo").alias("lo"), F.col("b_hi").alias("hi"),
+                         start.alias("below"), (F.col("b_lo") == F.col("b_hi")).alias("done")))
+        targets = targets.filter(F.col("done")).unionByName(moved).checkpoint()
+    else:
+        raise RuntimeError("grouped quantile selection did not converge")
+
+    found = targets.groupBy(*by).agg(F.map_from_entries(F.collect_list(
+        F.struct("t", "lo"))).alias("v"), F.first("n").alias("n"))
+    quantiles = []
+    for j, p in enumerate(probs):
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        frac = pos - F.floor(pos)
+        a, b = F.col("v")[2 * j], F.col("v")[2 * j + 1]
+        quantiles.append(F.when(frac == 0, a).otherwise(a + frac * (b - a)))
+    return found.select(*by, F.array(*quantiles).alias("quantiles"))

@@ -9,10 +9,12 @@ one grouped count; nothing is filtered.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import quality as q
 from sluice.operators.profiling import histogram
 from sluice.plans.sales import histogram_sql
+from sluice.session import use_utc
 from sluice.tables import TAXI_TRIPS, read_table
 
 TRIP_COLUMNS = ("trip_id", "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count",
@@ -73,6 +75,12 @@ def taxi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.validate(trips(spark, data_dir), SUITE)
 
 
+def taxi_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six rules evaluated for each UTC pickup day, to see when data quality degrades."""
+    use_utc(spark)
+    return q.validate_by(trips(spark, data_dir), SUITE, {"pickup_date": F.to_date("pickup_ts")})
+
+
 def taxi_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 equal-width bins of the fares, from the smallest to the largest."""
     return histogram(trips(spark, data_dir), "fare_amount", 20)
