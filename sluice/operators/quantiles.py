@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import is_floating, nan_to_null
+from sluice.session import shared_dir
 
 BUCKETS = 1024
 MAX_ROUNDS = 64
@@ -205,7 +206,7 @@ def grouped_exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs
     from pyspark.sql import Window
 
     by = list(by)
-    spark = df.sparkSession
+    shared_dir(df.sparkSession)  # rounds are checkpointed to the shared folder
     vals = df.select(*by, numeric_values(df, column).alias("x")).filter(F.col("x").isNotNull())
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
                                   F.max("x").alias("hi"))
