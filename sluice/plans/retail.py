@@ -450,3 +450,54 @@ SELECT country, CAST(year(invoice_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
        sum(unit_price * quantity) AS revenue, count(DISTINCT {_INVOICE_NO_SQL}) AS invoices,
        count(*) AS lines
 FROM invoice_lines GROUP BY ALL"""
+
+
+def invoice_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled invoices and quantity per country and UTC month.
+
+    An invoice is cancelled when its number starts with ``C``.  invoices and
+    cancelled_invoices count distinct invoice numbers (as text);
+    quantity_sold sums the quantity of the other lines, quantity_cancelled the
+    (negated) quantity of the cancellation lines; the rates divide
+    cancellations by all invoices and by the quantity sold (NULL when there is
+    nothing to divide by).
+    """
+    df = lines(spark, data_dir)
+    cancelled = F.col("invoice_no").startswith("C")
+    counts = (df.select("country", F.year("invoice_date").alias("year"),
+                        F.month("invoice_date").alias("month"), "invoice_no", "quantity",
+                        cancelled.alias("is_cancel"))
+                .groupBy("country", "year", "month")
+                .agg(F.count_distinct("invoice_no").alias("invoices"),
+                     F.count_distinct(F.when(F.col("is_cancel"), F.col("invoice_no")))
+                      .alias("cancelled_invoices"),
+                     F.sum(F.when(~F.col("is_cancel"), F.col("quantity")).otherwise(0))
+                      .cast("long").alias("quantity_sold"),
+                     F.sum(F.when(F.col("is_cancel"), -F.col("quantity")).otherwise(0))
+                      .cast("long").alias("quantity_cancelled")))
+    return counts.select(
+        "country", "year", "month", "invoices", "cancelled_invoices",
+        (F.col("cancelled_invoices") / F.col("invoices")).alias("invoice_cancellation_rate"),
+        "quantity_sold", "quantity_cancelled",
+        F.when(F.col("quantity_sold") != 0, F.col("quantity_cancelled") / F.col("quantity_sold"))
+         .alias("quantity_cancellation_rate"))
+
+
+INVOICE_CANCELLATION_RATE_SQL = """
+WITH c AS (
+  SELECT country, CAST(year(invoice_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+         CAST(month(invoice_date AT TIME ZONE 'UTC') AS INTEGER) AS month,
+         count(DISTINCT invoice_no) AS invoices,
+         count(DISTINCT CASE WHEN starts_with(invoice_no, 'C') THEN invoice_no END)
+           AS cancelled_invoices,
+         CAST(sum(CASE WHEN NOT starts_with(invoice_no, 'C') THEN quantity ELSE 0 END) AS BIGINT)
+           AS quantity_sold,
+         CAST(sum(CASE WHEN starts_with(invoice_no, 'C') THEN -quantity ELSE 0 END) AS BIGINT)
+           AS quantity_cancelled
+  FROM invoice_lines GROUP BY ALL)
+SELECT country, year, month, invoices, cancelled_invoices,
+       cancelled_invoices / invoices AS invoice_cancellation_rate, quantity_sold,
+       quantity_cancelled,
+       CASE WHEN quantity_sold <> 0 THEN quantity_cancelled / quantity_sold END
+         AS quantity_cancellation_rate
+FROM c"""

@@ -12,7 +12,7 @@ WITH_SQL = [
     "invoice_distinct_customers", "invoice_distinct_invoices", "invoice_distinct_numbers",
     "invoice_distinct_lines", "invoice_line_counts", "invoice_quantity_spread",
     "invoice_month_counts", "busiest_invoice_month", "top_selling_items", "country_top_items",
-    "country_distinct_customers", "invoice_country_revenue",
+    "country_distinct_customers", "invoice_country_revenue", "invoice_cancellation_rate",
 ]
 
 
