@@ -189,3 +189,39 @@ SELECT station_code, CAST(reading_time AT TIME ZONE 'UTC' AS DATE) AS reading_da
        count(*) AS readings, min(temperature) AS min_temp, max(temperature) AS max_temp,
        avg(temperature) AS avg_temp
 FROM ({WEATHER_RANGE_CLEAN_SQL}) GROUP BY ALL"""
+
+
+def weather_response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingestion health per station: stored, failed, cut-off, usable and repeated responses.
+
+    failed: HTTP status other than 200; cut_off: status 200 but a body without
+    a parsable ``hourly.time`` array; usable: the rest; repeated: successful
+    responses whose body was already stored for the station (copies beyond the
+    first, found by a SHA-256 of the body).
+    """
+    responses = read_table(spark, data_dir, WEATHER_RESPONSES)
+    ok = F.col("http_status") == 200
+    parsed = F.from_json("body", "hourly struct<time: array<string>>")["hourly"]["time"]
+    usable = ok & parsed.isNotNull()
+    return (responses.select("station_code", ok.alias("ok"), usable.alias("usable"),
+                             F.when(ok, F.sha2("body", 256)).alias("digest"))
+            .groupBy("station_code")
+            .agg(F.count(F.lit(1)).alias("responses"),
+                 F.count_if(~F.col("ok")).alias("failed"),
+                 F.count_if(F.col("ok") & ~F.col("usable")).alias("cut_off"),
+                 F.count_if(F.col("usable")).alias("usable"),
+                 (F.count_if(F.col("ok")) - F.count_distinct("digest")).alias("repeated")))
+
+
+WEATHER_RESPONSE_FAILURES_SQL = """
+SELECT station_code, count(*) AS responses,
+       CAST(count_if(http_status <> 200) AS BIGINT) AS failed,
+       CAST(count_if(http_status = 200 AND NOT coalesce(json_valid(body)
+            AND json_type(body::JSON, '$.hourly') = 'OBJECT'
+            AND json_type(body::JSON, '$.hourly.time') = 'ARRAY', false)) AS BIGINT) AS cut_off,
+       CAST(count_if(http_status = 200 AND coalesce(json_valid(body)
+            AND json_type(body::JSON, '$.hourly') = 'OBJECT'
+            AND json_type(body::JSON, '$.hourly.time') = 'ARRAY', false)) AS BIGINT) AS usable,
+       CAST(count_if(http_status = 200) - count(DISTINCT CASE WHEN http_status = 200
+            THEN sha256(body) END) AS BIGINT) AS repeated
+FROM weather_responses GROUP BY station_code"""

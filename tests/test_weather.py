@@ -5,7 +5,8 @@ from sluice.sources.weather import flatten_weather_responses
 from tests.support import assert_matches_sql
 
 WITH_SQL = ["weather_readings_flatten", "weather_range_clean", "weather_station_summary",
-            "weather_readings_csv_roundtrip", "weather_etl", "weather_daily_extremes"]
+            "weather_readings_csv_roundtrip", "weather_etl", "weather_daily_extremes",
+            "weather_response_failures"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
