@@ -15,6 +15,7 @@ assumed small enough for every task to hold it.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,81 +23,65 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.words import row_blocks, word_hashes
+from sluice.llm.words import mix, row_blocks, word_hashes
 from sluice.tables import read_table
 
-FEATURES, DIRECTIONS = 1 << 13, 48
-#: Words of the passages that the decomposition is made of.
-PASSAGE = 48
+FEATURES, DIRECTIONS = 1 << 12, 32
+#: Words of the passages that the decomposition is made of, and rows of its sketch.
+PASSAGE, SKETCH_ROWS = 48, 128
+#: Leading directions left out: they tell languages and kinds of text apart, not passages.
+COMMON = 32
+#: Windows begin and end at multiples of so many words.
+CELL = 4
 #: Window lengths grow by this factor; each item uses the next one above nine tenths of its length.
 LENGTH_STEP = 1.25
-MIN_COSINE = 0.6
+MIN_COSINE = 0.75
 ENOUGH, ENOUGH_WITH_ANSWER = 0.7, 0.5
 ANSWER_WORDS = 5
 BLOCK_BYTES = 1 << 18
 
 
-def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, first = word_hashes(column, lower=True)
-    return (hashes % np.uint64(FEATURES)).astype(np.int32), first
-
-
-def _summed(parts: DataFrame) -> np.ndarray:
-    """Add up binary rows of numbers that share a ``part``, and return them in its order."""
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v.as_py(), np.float64) for v in table["values"])
-        return pa.table({"part": table["part"].slice(0, 1), "values": pa.array([total.tobytes()])})
-
-    rows = parts.groupBy("part").applyInArrow(add, "part int, values binary").collect()
-    return np.concatenate([np.frombuffer(r["values"], np.float64) for r in sorted(rows, key=lambda r: r.part)])
-
-
-def _parts(values: np.ndarray, parts: int = 16) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array(range(parts), pa.int32()),
-                            "values": pa.array([v.tobytes() for v in np.split(values.ravel(), parts)])})
-
-
-def word_weights(texts: DataFrame) -> np.ndarray:
-    """How rare each feature is among all words: the logarithm of its inverse share."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FEATURES)
-        for batch in batches:
-            for at, end in row_blocks(batch["text"]):
-                counts += np.bincount(features(batch["text"].slice(at, end - at))[0], minlength=FEATURES)
-        yield _parts(counts)
-
-    counts = _summed(texts.mapInArrow(run, "part int, values binary"))
-    return np.log((counts.sum() + FEATURES) / (counts + 1))
-
-
-def latent_vectors(texts: DataFrame, weights: np.ndarray, seed: int = 0) -> np.ndarray:
+def latent_vectors(texts: DataFrame) -> np.ndarray:
     """A vector for each feature, such that the vectors of a passage's words add up to its place.
 
-    One pass multiplies the passage matrix and its transpose with random
-    directions; what comes out spans the leading singular directions, and its
-    own small decomposition gives them and their spread.
+    The passage matrix is sketched in one pass: each passage is added to, or
+    taken from, one random row of a small matrix.  Its rows span the leading
+    directions of all passages.  As the sketch is linear, the weights (how rare
+    a word is among all words) can follow once the counts are known.
     """
-    start = (np.random.default_rng(seed).standard_normal((FEATURES, DIRECTIONS)) * weights[:, None]).astype(np.float32)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((DIRECTIONS, FEATURES))
+        counts, sketch = np.zeros(FEATURES), np.zeros((SKETCH_ROWS, FEATURES))
         for batch in batches:
-            for at, end in row_blocks(batch["text"], BLOCK_BYTES):
-                words, first = features(batch["text"].slice(at, end - at))
-                if len(words) == 0:
+            for at, end in row_blocks(batch["text"]):
+                hashes, first = word_hashes(batch["text"].slice(at, end - at), lower=True)
+                if len(hashes) == 0:
                     continue
+                words = (hashes % np.uint64(FEATURES)).astype(np.int64)
                 cuts = np.unique(np.concatenate([np.arange(0, len(words), PASSAGE), first[first < len(words)]]))
-                places = np.add.reduceat(start[words], cuts)
-                of_word = np.repeat(places, np.diff(np.append(cuts, len(words))), axis=0).T
-                for k in range(DIRECTIONS):
-                    total[k] += np.bincount(words, of_word[k], minlength=FEATURES)
-        yield _parts(total)
+                random = mix(np.add.reduceat(hashes, cuts))
+                lengths = np.diff(np.append(cuts, len(words)))
+                words += np.repeat((random % np.uint64(SKETCH_ROWS)).astype(np.int64) * FEATURES, lengths)
+                signs = np.repeat(np.where(random >> np.uint64(63), 1.0, -1.0), lengths)
+                sketch += np.bincount(words, signs, minlength=sketch.size).reshape(sketch.shape)
+                counts += np.bincount(words % FEATURES, minlength=FEATURES)
+        rows = [counts, *sketch]
+        yield pa.record_batch({"part": pa.array(range(len(rows)), pa.int32()),
+                               "values": pa.array([r.astype(np.float32).tobytes() for r in rows])})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v.as_py(), np.float32).astype(np.float64) for v in table["values"])
+        return pa.table({"part": table["part"].slice(0, 1), "values": pa.array([total.tobytes()])})
 
-    total = _summed(texts.mapInArrow(run, "part int, values binary")).reshape(DIRECTIONS, FEATURES).T
-    directions, spread, _ = np.linalg.svd(total * weights[:, None], full_matrices=False)
-    known = spread > spread[0] * 1e-9 if spread[0] else spread > 0
-    scale = np.where(known, 1 / np.sqrt(np.where(known, spread, 1)), 0)
-    return (directions * scale * weights[:, None]).astype(np.float32)
+    parts = texts.mapInArrow(run, "part int, values binary").groupBy("part").applyInArrow(add, "part int, values binary")
+    rows = {r.part: np.frombuffer(r["values"], np.float64) for r in parts.collect()}
+    if not rows:
+        return np.zeros((FEATURES, DIRECTIONS), np.float32)
+    counts = rows.pop(0)
+    weights = np.log((counts.sum() + FEATURES) / (counts + 1))
+    _, spread, directions = np.linalg.svd(np.array([rows[k] for k in sorted(rows)]) * weights, full_matrices=False)
+    spread, directions = spread[COMMON:COMMON + DIRECTIONS], directions[COMMON:COMMON + DIRECTIONS].T
+    scale = np.where(spread > 1e-9 * spread.max(initial=0), 1 / np.maximum(spread, 1e-300), 0)
+    return (directions * scale * weights[:, None] * np.sqrt(counts.sum() + 1)).astype(np.float32)
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -130,24 +115,30 @@ class Items:
                 by_length.setdefault(length, []).append(len(self.ids))
                 self.ids.append(item_id)
                 self.words.append(words.tolist())
+        self.known = [set(words) for words in self.words]
         self.groups = [(length, np.array(own), unit(np.array([
             vectors[np.array(self.words[i], np.uint64) % np.uint64(FEATURES)].sum(0) for i in own])))
             for length, own in sorted(by_length.items())]
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Item, first word and length of the windows close to an item."""
-        sums = np.zeros((len(words) + 1, self.vectors.shape[1]))
-        np.cumsum(self.vectors[(words % np.uint64(FEATURES)).astype(np.int32)], axis=0, dtype=np.float64, out=sums[1:])
+        if len(words) == 0:
+            return
+        cells = np.add.reduceat(self.vectors.take((words % np.uint64(FEATURES)).astype(np.int64), axis=0),
+                                np.arange(0, len(words), CELL))
+        sums = np.concatenate([np.zeros((1, cells.shape[1])), np.cumsum(cells, axis=0, dtype=np.float64)])
         for length, own, places in self.groups:
-            starts = np.arange(0, max(1, len(words) - length + max(1, length // 4)), max(1, length // 4))
-            ends = np.minimum(starts + length, len(words))
-            near = unit((sums[ends] - sums[starts]).astype(np.float32)) @ places.T >= MIN_COSINE
-            for window, item in zip(*np.nonzero(near)):
-                yield int(own[item]), int(starts[window]), length
+            wide, step = -(-length // CELL), max(1, length // (4 * CELL))
+            starts = np.arange(0, max(1, len(cells) - wide + step), step)
+            near = sums[np.minimum(starts + wide, len(cells))] - sums[starts]
+            near = unit(near.astype(np.float32)) @ places.T >= MIN_COSINE
+            for at in np.flatnonzero(near):
+                window, item = divmod(int(at), len(own))
+                yield int(own[item]), int(starts[window]) * CELL, wide * CELL
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
     return rows / np.where(norms > 0, norms, 1)
 
 
@@ -158,13 +149,15 @@ def _leaks(items: Items):
             for at, end in row_blocks(batch["text"], BLOCK_BYTES):
                 words, first = word_hashes(batch["text"].slice(at, end - at), lower=True)
                 best: dict[tuple[int, int], tuple[float, bool]] = {}
-                for item, start, length in items.candidates(words) if len(words) else ():
-                    wanted = items.words[item]
-                    centre = min(start + length // 2, len(words) - 1)
-                    for row in np.unique(np.searchsorted(first, [start, centre, min(start + length, len(words)) - 1],
-                                                         "right") - 1):
-                        low = max(first[row], start - length // 2)
-                        near = words[low:min(first[row + 1], start + length + length // 2)].tolist()
+                bounds = first.tolist()
+                for item, start, length in items.candidates(words):
+                    last = min(start + length, len(words)) - 1
+                    for row in {bisect_right(bounds, at) - 1 for at in (start, (start + last) // 2, last)}:
+                        low = max(bounds[row], start - length // 2)
+                        near = words[low:min(bounds[row + 1], start + length + length // 2)].tolist()
+                        if len(items.known[item].intersection(near)) < ENOUGH_WITH_ANSWER / 2 * len(items.known[item]):
+                            continue
+                        wanted = items.words[item]
                         share = common_subsequence(wanted, near) / len(wanted)
                         if share >= ENOUGH_WITH_ANSWER:
                             answer = has_run(near, wanted[-ANSWER_WORDS:])
@@ -190,10 +183,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """
     texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).alias("text"))
-    only_text = texts.select("text")
     items = [(r.item_id, r.text or "") for r in benchmark.select("item_id", "text").distinct().collect()]
-    weights = word_weights(only_text)
-    found = Items(items, latent_vectors(only_text, weights))
+    found = Items(items, latent_vectors(texts.select("text")))
     return (texts.mapInArrow(_leaks(found), "row long, id long, item_id long, share double, answer boolean")
             .withColumnRenamed("id", id_column))
 

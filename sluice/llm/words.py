@@ -24,8 +24,10 @@ HASH_BASE = 0x9E3779B97F4A7C15
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Number of each byte in a hash, as written and with A-Z in lower case.
+_AS_WRITTEN = np.arange(1, 257, dtype=np.uint64)
+_LOWERED = _AS_WRITTEN.copy()
+_LOWERED[65:91] += np.uint64(32)
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -89,13 +91,15 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
         block = data[at:end]
         inside = _IS_WORD[block]
         if inside.any():
-            before = np.concatenate(([False], inside[:-1])) & ~edge[at:end]
-            after = np.concatenate((inside[1:], [False])) & ~edge[at + 1:end + 1]
-            first = np.flatnonzero(inside & ~before)
-            last = np.flatnonzero(inside & ~after)
+            cut = inside[1:] != inside[:-1]
+            cut |= edge[at + 1:end]
+            cut = np.concatenate(([0], np.flatnonzero(cut) + 1, [len(block)]))
+            words = inside[cut[:-1]]
+            first, last = cut[:-1][words], cut[1:][words] - 1
             up, down = powers(len(block))
-            terms = ((_LOWER[block] if lower else block).astype(np.uint64) + np.uint64(1)) * up[:len(block)]
-            sums = np.cumsum(terms, dtype=np.uint64)
+            terms = (_LOWERED if lower else _AS_WRITTEN).take(block)
+            terms *= up[:len(block)]
+            sums = np.cumsum(terms)
             hashes.append(mix((sums[last] - sums[first] + terms[first]) * down[first]))
             starts.append(first + at)
         at = end
