@@ -191,8 +191,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Connect documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
     Letters A-Z are compared in lower case.  Returns one row per input row: the
-    id, ``n_shingles`` (size of its set) and ``component_id``, the smallest id
-    reachable over such links, its own included.
+    id, ``n_shingles`` (size of its set), ``component_id``, the smallest id
+    reachable over such links, its own included, ``text_key`` (a hash of the
+    text) and ``group`` (a number for each group, null without n-grams).
 
     A null or empty text has no n-grams and is linked with nothing, not even
     with another empty text.  A row without id gets the smallest id of its
@@ -223,13 +224,28 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         .groupBy("bundle", "part", "query_part")
                         .applyInArrow(_across_groups(percent), "a long, b long"))
     groups = stored(connected_components(found), "groups")
-    labelled = signed.select("id", "n", "node").join(groups, "node", "left")
+    labelled = signed.select("id", "text_key", "n", "node").join(groups, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     least = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     return labelled.join(least, "component", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"),
+        "text_key", F.col("component").alias("group"))
+
+
+def first_of_each_group(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """Keep the document with the smallest ``doc_id`` of each group of similar ones, and all texts without words.
+
+    Of rows repeated with the same id and text one stays.  All columns are kept.
+    """
+    last = F.lit((1 << 63) - 1)
+    groups = similar_groups(docs, size=size, percent=percent).withColumn("order", F.coalesce("doc_id", last))
+    first = groups.where("group is not null").groupBy("group").agg(
+        F.min("order").alias("order"), F.min_by("text_key", F.struct("order", "text_key")).alias("text_key"))
+    kept = first.select("order", "text_key").union(groups.where("group is null").select("order", "text_key")).distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", last).alias("order"), F.xxhash64("text").alias("text_key"))
+    return keyed.join(kept, ["order", "text_key"]).groupBy("order", "text_key").agg(F.first("doc").alias("doc")).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents connected by a 5-gram Jaccard similarity of 0.75 or more."""
-    return similar_groups(read_table(spark, data_dir, "documents"))
+    return similar_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
