@@ -12,17 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sluice.functions.parsing import epoch_seconds_to_timestamp
 
-PLAY_EVENT_SCHEMA = StructType([
-    StructField("song_id", StringType(), True),
-    StructField("timestamp", DoubleType(), True),
-    StructField("region", StringType(), True),
-    StructField("action", StringType(), True),
-])
-
 DECODED_COLUMNS = ("kafka_partition", "msg_offset", "song_id", "event_seconds",
                    "region", "action", "event_time")
 
@@ -30,7 +22,18 @@ DECODED_COLUMNS = ("kafka_partition", "msg_offset", "song_id", "event_seconds",
 def decode_payload(value: Column | str) -> Column:
     """Message bytes (UTF-8) parsed into the play-event struct."""
     c = F.col(value) if isinstance(value, str) else value
-    return F.from_json(c.cast("string"), PLAY_EVENT_SCHEMA)
+    text = c.cast("string")
+    parsed = F.when(F.rtrim(text).endswith("}"), F.try_parse_json(text))
+
+    def field(name: str, target: str, *json_types: str) -> Column:
+        """The field if it has one of the JSON types, else NULL."""
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+        fits = F.regexp_replace(kind, r"\(.*", "").isin(*json_types)
+        return F.when(fits, F.try_variant_get(parsed, f"$.{name}", target)).alias(name)
+
+    number = ("BIGINT", "DECIMAL", "DOUBLE")
+    return F.struct(field("song_id", "string", "STRING", *number), field("timestamp", "double", *number),
+                    field("region", "string", "STRING"), field("action", "string", "STRING"))
 
 
 def decode_play_messages(messages: DataFrame, value_col: str = "msg_value",

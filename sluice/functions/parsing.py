@@ -43,6 +43,11 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def decimal_text(text: Column) -> Column:
+    """Text that writes a number in decimal digits as a double; NULL for other text, such as NaN or 1.5d."""
+    return F.when(text.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def blank_to_null_double(text: Column | str) -> Column:
     """CSV text as a double: an empty field is NULL, other text must parse.
 
@@ -51,7 +56,7 @@ def blank_to_null_double(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     present = F.nullif(c, F.lit(""))
-    parsed = present.try_cast("double")
+    parsed = decimal_text(present)
     return F.when(present.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit("not a number: "), present)).cast("double")
                   ).otherwise(parsed)

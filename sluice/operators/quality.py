@@ -30,7 +30,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType)
 
 from sluice.functions.parsing import is_missing, nan_to_null
-from sluice.operators.quantiles import exact_quantiles, grouped_exact_quantiles
+from sluice.operators.quantiles import exact_quantiles, grouped_exact_quantiles, null_safe_join
 
 RESULT_SCHEMA = StructType([
     StructField("expectation", StringType(), True),
@@ -237,7 +237,7 @@ def validate_by(df: DataFrame, rules: Sequence[Rule], by: dict[str, Column]) ->
             empty = F.array(*[F.lit(None).cast("double") for _ in r.params["quantiles"]])
             q = F.coalesce(F.col("quantiles"), empty)
             res = _quantile_result(r, F.col("__rows"), F.col("__m"), q)
-            parts.append(base.join(found, names, "left")
+            parts.append(null_safe_join(base, found, names, "left")
                          .select(*names, F.lit(i).alias("__order"), res.alias("r")))
     combined = reduce(lambda a, b: a.unionByName(b), parts)
     return (combined.orderBy(*names, "__order").select(*names, "r.*")

@@ -43,6 +43,13 @@ def numeric_values(df: DataFrame, column: str) -> Column:
     return nan_to_null(c) if is_floating(df.schema[column].dataType) else c
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, NULL with NULL; the key columns of ``left`` stay."""
+    names = {k: f"__right_{k}" for k in keys}
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()])
+    return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
+
+
 def _interpolate(lower: float, upper: float, frac: float) -> float:
     return lower if frac == 0 else lower + frac * (upper - lower)
 
@@ -141,17 +148,20 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     return out
 
 
-# log1p of the largest finite double is about 709.8; infinities are clamped just past it
-_LOG_LIMIT = 710.0
+# finite doubles stay below 1456 on this scale; infinities lie past them
+_LOG_LIMIT = 2000.0
+# Makes the logarithm of the smallest positive double positive.
+_LOG_OFFSET = 746.0
 
 
 def _log_scale(v):
+    """An increasing scale that tells all doubles apart by magnitude, tiny ones too."""
     if isinstance(v, Column):
-        return F.greatest(F.least(F.signum(v) * F.log1p(F.abs(v)), F.lit(_LOG_LIMIT)),
-                          F.lit(-_LOG_LIMIT))
+        magnitude = F.when(v == 0, F.lit(0.0)).otherwise(F.ln(F.abs(v)) + F.lit(_LOG_OFFSET))
+        return F.greatest(F.least(F.signum(v) * magnitude, F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
     if math.isinf(v):
         return math.copysign(_LOG_LIMIT, v)
-    return math.copysign(math.log1p(abs(v)), v)
+    return math.copysign(math.log(abs(v)) + _LOG_OFFSET, v) if v else 0.0
 
 
 def _bucket_counts(values: DataFrame, ranges: list[tuple[int, float, float]], buckets: int,
@@ -243,7 +253,7 @@ def grouped_exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs
         pos = ((s_x - s_lo) / width * F.lit(float(buckets))).cast("int")
         bucket = F.when(width > 0, F.greatest(F.least(pos, F.lit(buckets - 1)), F.lit(0))) \
                   .otherwise(F.when(x == hi, F.lit(buckets - 1)).otherwise(F.lit(0)))
-        counts = (vals.join(ranges, by).filter((x >= lo) & (x <= hi))
+        counts = (null_safe_join(vals, ranges, by).filter((x >= lo) & (x <= hi))
                   .select(*keys, bucket.alias("b"), x)
                   .groupBy(*keys, "b")
                   .agg(F.count(F.lit(1)).alias("cnt"), F.min("x").alias("b_lo"),
@@ -251,7 +261,7 @@ def grouped_exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs
         ordered = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
         counts = counts.withColumn("before", F.coalesce(F.sum("cnt").over(ordered), F.lit(0)))
         start = F.col("below") + F.col("before")
-        moved = (open_targets.join(counts, keys)
+        moved = (null_safe_join(open_targets, counts, keys)
                  .filter((F.col("r") >= start) & (F.col("r") < start + F.col("cnt")))
                  .select(*by, "n", "t", "r", F.col("b_lo").alias("lo"), F.col("b_hi").alias("hi"),
                          start.alias("below"), (F.col("b_lo") == F.col("b_hi")).alias("done")))

@@ -9,7 +9,6 @@ cluster; a fresh local folder is chosen only when that setting is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,10 +76,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/sluice/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/sluice/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

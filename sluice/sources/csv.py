@@ -12,17 +12,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: What an empty text is read as until it can be told from NULL.
+EMPTY = "\u0001"
+ROWS_PER_FILE = 1_000_000
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str, timestamp_format: str | None = None,
                    null_value: str | None = None) -> DataFrame:
-    """Read CSV with a header and a DDL schema, e.g. ``"a int, b string"``."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    """Read CSV with a header and a DDL schema, e.g. ``"a int, b string"``.
+
+    Text keeps its line breaks, and an empty text (written ``""``) stays apart
+    from NULL (nothing between the commas).  A file is read by one task, so
+    ``write_csv`` bounds the rows of each.
+    """
+    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("multiLine", "true").option("emptyValue", EMPTY))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return reader.csv(path, schema=schema)
+    df = reader.csv(path, schema=schema)
+    return df.select(*[F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+                       for c, kind in df.dtypes])
 
 
 def read_inferred_csv(spark: SparkSession, path: str, null_value: str | None = None,
@@ -55,6 +68,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
     """
     writer = (df.write.mode(mode).option("header", "true").option("encoding", "UTF-8")
               .option("nullValue", "").option("emptyValue", '""')
+              .option("maxRecordsPerFile", ROWS_PER_FILE)
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     if timestamp_format:

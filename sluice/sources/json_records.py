@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
+
+from sluice.functions.parsing import decimal_text
 
 
 def _nest(path: Sequence[str], inner: DataType) -> StructType:
@@ -37,7 +39,7 @@ def explode_records(documents: DataFrame, json_col: str, fields: StructType, rec
     """
     path = record_path.split(".")
     if parallel_arrays:
-        inner = StructType([StructField(f.name, ArrayType(f.dataType), True) for f in fields])
+        inner = StructType([StructField(f.name, ArrayType(StringType()), True) for f in fields])
     else:
         inner = ArrayType(fields)
     parsed = documents.select(*keep, F.from_json(json_col, _nest(path, inner)).alias("__doc"))
@@ -50,9 +52,13 @@ def explode_records(documents: DataFrame, json_col: str, fields: StructType, rec
     index_field = index_field or fields[0].name
     exploded = parsed.filter(F.col("__rec")[index_field].isNotNull()).select(
         *keep, "__rec", F.posexplode(F.col("__rec")[index_field]).alias("__i", "__v"))
-    return exploded.select(*keep, *[
-        (F.col("__v") if f.name == index_field else F.get(F.col("__rec")[f.name], F.col("__i")))
-        .alias(f.name) for f in fields])
+
+    def element(f: StructField) -> Column:
+        """The i-th value as its type; read as text first, so one bad value does not blank its array."""
+        text = F.col("__v") if f.name == index_field else F.get(F.col("__rec")[f.name], F.col("__i"))
+        return (decimal_text(text) if f.dataType == DoubleType() else text.try_cast(f.dataType)).alias(f.name)
+
+    return exploded.select(*keep, *[element(f) for f in fields])
 
 
 def read_json_records(spark: SparkSession, path: str, fields: StructType, record_path: str,

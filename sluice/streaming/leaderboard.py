@@ -6,9 +6,9 @@ once however late it arrives.  In update mode each micro-batch delivers the
 current totals of the groups that changed.  Because counts only grow, the
 new top three of a window is the top three of its previous top three
 together with the changed totals: a song that is neither cannot overtake
-them.  Each batch therefore reads only the leaderboard rows of the days it
-touched, merges the changed totals, ranks, and replaces those days'
-partitions of the durable leaderboard table.
+them.  Each batch therefore reads only the last ranking of the windows it
+touched, merges the changed totals, ranks, and writes these windows to a folder
+of its own; a window's ranking is the one from its newest batch.
 
 Merging totals is idempotent, so a batch retried after a failure leaves
 the same table, and a query stopped and restarted from its checkpoint ends
@@ -19,15 +19,17 @@ RocksDB state store provider keeps on disk at scale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.plays import rank_top_songs
-from sluice.session import is_directory, shared_dir
+from sluice.session import is_directory
 from sluice.streaming.feeds import skip_empty
 
 BOARD_COLUMNS = ["window_start", "window_end", "region", "song_id", "count", "rn"]
+BOARD_SCHEMA = ("window_start timestamp, window_end timestamp, region string, song_id string, "
+                "count bigint, rn int")
 KEY_COLUMNS = ["window_start", "window_end", "region", "song_id"]
 
 
@@ -49,22 +51,30 @@ class TrendingLeaderboard:
         self.duration = duration
 
     def merge(self, changed: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of changed running totals into the leaderboard."""
-        spark = changed.sparkSession
-        days = [r[0] for r in changed.select(F.to_date("window_start")).distinct().collect()]
+        """Rank the windows that one micro-batch of running totals changes, and write them as its own folder.
+
+        Earlier batches are only read, so a batch that died while writing
+        loses nothing: its retry replaces what it left behind.
+        """
         candidates = changed.select(*KEY_COLUMNS, "count")
-        if is_directory(spark, self.board_path):
-            current = (spark.read.parquet(self.board_path)
-                       .filter(F.col("window_day").isin(days)).select(*KEY_COLUMNS, "count"))
-            candidates = candidates.unionByName(current)
+        touched = candidates.select("window_start", "region").distinct()
+        earlier = self.newest(changed.sparkSession, batch_id)
+        if earlier is not None:
+            same = F.col("window_start").eqNullSafe(F.col("w")) & F.col("region").eqNullSafe(F.col("r"))
+            touched = touched.withColumnsRenamed({"window_start": "w", "region": "r"})
+            candidates = candidates.unionByName(earlier.join(touched, same, "left_semi").select(*KEY_COLUMNS, "count"))
         totals = candidates.groupBy(*KEY_COLUMNS).agg(F.max("count").alias("count"))
-        board = rank_top_songs(totals, self.n).withColumn("window_day", F.to_date("window_start"))
-        # the new rows are derived from the partitions they replace: cut the lineage
-        # through the shared checkpoint folder before overwriting them
-        shared_dir(spark)
-        board = board.checkpoint(eager=True)
-        (board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("window_day").parquet(self.board_path))
+        rank_top_songs(totals, self.n).write.mode("overwrite").parquet(f"{self.board_path}/batch_id={batch_id}")
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Each window's ranking from the last batch (before the given one) that changed it."""
+        if not is_directory(spark, self.board_path):
+            return None
+        board = spark.read.schema(BOARD_SCHEMA + ", batch_id bigint").parquet(self.board_path)
+        if before is not None:
+            board = board.where(F.col("batch_id") < before)
+        last = F.max("batch_id").over(Window.partitionBy("window_start", "region"))
+        return board.withColumn("last", last).where("batch_id = last").select(*BOARD_COLUMNS)
 
     def start(self, plays: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run the stream of play events into the leaderboard."""
@@ -77,8 +87,5 @@ class TrendingLeaderboard:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The current leaderboard: window_start, window_end, region, song_id, count, rn."""
-        if not is_directory(spark, self.board_path):
-            return spark.createDataFrame(
-                [], "window_start timestamp, window_end timestamp, region string, "
-                    "song_id string, count bigint, rn int")
-        return spark.read.parquet(self.board_path).select(*BOARD_COLUMNS)
+        board = self.newest(spark)
+        return spark.createDataFrame([], BOARD_SCHEMA) if board is None else board

@@ -86,3 +86,14 @@ def test_out_of_range_event_time_is_missing(spark):
     got = decode_play_messages(df).collect()
     assert [r.event_time for r in got] == [None, None]
     assert [r.event_seconds for r in got] == [1e300, -1e300]
+
+
+def test_fields_of_the_wrong_type_are_missing(spark):
+    # made-up messages with wrong types and broken JSON
+    sent = ['{"song_id": 5, "timestamp": 1.5, "region": 7, "action": "play"}',
+            '{"song_id": {"a": 1}, "timestamp": "NaN", "region": "EU", "action": null}',
+            "{'song_id': 5}", '{"song_id": 5} more', '[1]', None]
+    df = spark.createDataFrame([(0, i, m.encode() if m else None) for i, m in enumerate(sent)],
+                               "kafka_partition int, msg_offset int, msg_value binary")
+    got = [tuple(r)[2:6] for r in decode_play_messages(df).orderBy("msg_offset").collect()]
+    assert got == [("5", 1.5, None, "play"), (None, None, "EU", None)] + [(None,) * 4] * 4

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from sluice.operators.quantiles import exact_quantiles
+from sluice.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1]
 
@@ -47,3 +47,15 @@ def test_infinities(spark):
     wide = spark.createDataFrame([(v,) for v in (1.0, 1e300, inf, inf)], "x double")
     # interpolating between 1e300 and +inf gives +inf (NumPy's formula gives NaN there)
     assert exact_quantiles(wide, ["x"], [0.25, 0.5])["x"] == [np.percentile([1.0, 1e300], 75), inf]
+
+
+def test_values_close_to_zero(spark):
+    values = [10.0 ** -k for k in range(0, 300, 3)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert exact_quantiles(df, ["x"], [0.0, 1.0])["x"] == [min(values), max(values)]
+
+
+def test_null_group_has_quantiles(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, x double")
+    found = {r.g: list(r.quantiles) for r in grouped_exact_quantiles(df, ["g"], "x", [0.5]).collect()}
+    assert found == {None: [2.0], "a": [5.0]}

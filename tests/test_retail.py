@@ -99,9 +99,8 @@ def test_csv_roundtrip_keeps_values(spark, mid_dir, odd_dir, which):
 
 
 def test_csv_roundtrip_odd_text(spark, tmp_path):
-    # made-up descriptions with delimiters, quotes and spaces; an empty string is
-    # left out because CSV with NULL written as an empty field reads it as NULL
-    texts = ['RED, WHITE MUG', 'SIGN "HOME"', 'TRAILING  ', '  LEADING', None]
+    # made-up descriptions with delimiters, quotes, spaces and line breaks
+    texts = ['', 'TWO\nLINES', 'OLD\rBREAK', 'RED, WHITE MUG', 'SIGN "HOME"', 'TRAILING  ', '  LEADING', None]
     rows = [(i, "1", t, 1, None, 1.5, None, "X") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, retail.INVOICE_SCHEMA)
     back = retail.csv_roundtrip(spark, df, str(tmp_path / "csv")).orderBy("InvoiceNo")

@@ -214,3 +214,17 @@ def test_stream_source_reads_a_table_folder(spark, small_dir, tmp_path):
     from_file = jobs.song_play_counts_event_time(spark, small_dir)
     assert sorted(map(tuple, from_folder.collect()), key=repr) == \
         sorted(map(tuple, from_file.collect()), key=repr)
+
+
+def test_leaderboard_survives_a_batch_that_died_while_writing(spark, tmp_path):
+    board = TrendingLeaderboard(str(tmp_path))
+    start = dt.datetime(2026, 3, 2)
+    totals = lambda *rows: spark.createDataFrame(
+        [(start, start, "EU", s, n) for s, n in rows],
+        "window_start timestamp, window_end timestamp, region string, song_id string, count long")
+    board.merge(totals(("a", 3), ("b", 2)), 0)
+    # what a batch leaves behind that dies after writing some of its rows
+    board.table(spark).limit(1).write.parquet(f"{board.board_path}/batch_id=1")
+    board.merge(totals(("c", 5)), 1)
+    got = [(r.rn, r.song_id, r["count"]) for r in board.table(spark).orderBy("rn").collect()]
+    assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 2)]

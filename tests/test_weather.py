@@ -77,3 +77,10 @@ def test_non_numbers_fail_without_ansi(spark):
             df.select(blank_to_null_double("t")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_one_bad_value_leaves_the_others(spark):
+    # a made-up response with text in place of a number
+    body = '{"hourly": {"time": ["2026-01-01T00:00", "2026-01-01T01:00"], "temperature": [1.5, "n/a"]}}'
+    df = spark.createDataFrame([(1, "WS1", 200, body)], "response_id long, station_code string, http_status int, body string")
+    assert [r.temperature for r in flatten_weather_responses(df).orderBy("reading_time").collect()] == [1.5, None]
