@@ -35,7 +35,7 @@ COMMON = 32
 CELL = 4
 #: Window lengths grow by this factor; each item uses the next one above nine tenths of its length.
 LENGTH_STEP = 1.25
-MIN_COSINE = 0.75
+MIN_COSINE = 0.65
 ENOUGH, ENOUGH_WITH_ANSWER = 0.7, 0.5
 ANSWER_WORDS = 5
 BLOCK_BYTES = 1 << 18
@@ -120,21 +120,22 @@ class Items:
             vectors[np.array(self.words[i], np.uint64) % np.uint64(FEATURES)].sum(0) for i in own])))
             for length, own in sorted(by_length.items())]
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Item, first word and length of the windows close to an item."""
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, first word and length of the windows close to an item, in rows that begin at ``first``."""
         if len(words) == 0:
             return
-        cells = np.add.reduceat(self.vectors.take((words % np.uint64(FEATURES)).astype(np.int64), axis=0),
-                                np.arange(0, len(words), CELL))
+        # cells are counted from the beginning of each row, so none mixes two rows
+        cuts = np.flatnonzero((np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))) % CELL == 0)
+        cells = np.add.reduceat(self.vectors.take((words % np.uint64(FEATURES)).astype(np.int64), axis=0), cuts)
         sums = np.concatenate([np.zeros((1, cells.shape[1])), np.cumsum(cells, axis=0, dtype=np.float64)])
         for length, own, places in self.groups:
-            wide, step = -(-length // CELL), max(1, length // (4 * CELL))
-            starts = np.arange(0, max(1, len(cells) - wide + step), step)
+            wide, step = -(-length // CELL), max(1, length // (6 * CELL))
+            starts = np.arange(0, len(cells), step)
             near = sums[np.minimum(starts + wide, len(cells))] - sums[starts]
             near = unit(near.astype(np.float32)) @ places.T >= MIN_COSINE
             for at in np.flatnonzero(near):
                 window, item = divmod(int(at), len(own))
-                yield int(own[item]), int(starts[window]) * CELL, wide * CELL
+                yield int(own[item]), int(cuts[starts[window]]), wide * CELL
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -150,7 +151,7 @@ def _leaks(items: Items):
                 words, first = word_hashes(batch["text"].slice(at, end - at), lower=True)
                 best: dict[tuple[int, int], tuple[float, bool]] = {}
                 bounds = first.tolist()
-                for item, start, length in items.candidates(words):
+                for item, start, length in items.candidates(words, first):
                     last = min(start + length, len(words)) - 1
                     for row in {bisect_right(bounds, at) - 1 for at in (start, (start + last) // 2, last)}:
                         low = max(bounds[row], start - length // 2)
