@@ -81,7 +81,11 @@ def latent_vectors(texts: DataFrame) -> np.ndarray:
     _, spread, directions = np.linalg.svd(np.array([rows[k] for k in sorted(rows)]) * weights, full_matrices=False)
     spread, directions = spread[COMMON:COMMON + DIRECTIONS], directions[COMMON:COMMON + DIRECTIONS].T
     scale = np.where(spread > 1e-9 * spread.max(initial=0), 1 / np.maximum(spread, 1e-300), 0)
-    return (directions * scale * weights[:, None] * np.sqrt(counts.sum() + 1)).astype(np.float32)
+    vectors = directions * scale * weights[:, None]
+    # no single word may outweigh the rest of its passage
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= np.minimum(1, 2 * np.median(lengths) / np.maximum(lengths, 1e-300))
+    return (vectors / max(np.median(lengths), 1e-300)).astype(np.float32)
 
 
 def common_subsequence(a: list, b: list) -> int:
