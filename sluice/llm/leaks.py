@@ -38,7 +38,9 @@ LENGTH_STEP = 1.25
 MIN_COSINE = 0.65
 ENOUGH, ENOUGH_WITH_ANSWER = 0.7, 0.5
 ANSWER_WORDS = 5
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 19
+#: Windows whose words are looked up together.
+WINDOWS_AT_ONCE = 4096
 
 
 def latent_vectors(texts: DataFrame) -> np.ndarray:
@@ -104,6 +106,17 @@ def has_run(words: list, run: list) -> bool:
     return any(words[i:i + len(run)] == run for i in range(len(words) - len(run) + 1))
 
 
+def position_bits(words: list[int]) -> list[tuple[list[int], np.ndarray]]:
+    """For every 64 words of an item, their features and the positions of each as bits of one number."""
+    out = []
+    for at in range(0, len(words), 64):
+        places: dict[int, int] = {}
+        for i, word in enumerate(words[at:at + 64]):
+            places[word % FEATURES] = places.get(word % FEATURES, 0) | 1 << i
+        out.append((list(places), np.array(list(places.values()), np.uint64)))
+    return out
+
+
 class Items:
     """Benchmark items, grouped by the length of the window they are compared with."""
 
@@ -119,7 +132,7 @@ class Items:
                 by_length.setdefault(length, []).append(len(self.ids))
                 self.ids.append(item_id)
                 self.words.append(words.tolist())
-        self.known = [set(words) for words in self.words]
+        self.bits = [position_bits(words) for words in self.words]
         self.groups = [(length, np.array(own), unit(np.array([
             vectors[np.array(self.words[i], np.uint64) % np.uint64(FEATURES)].sum(0) for i in own])))
             for length, own in sorted(by_length.items())]
@@ -136,10 +149,27 @@ class Items:
             wide, step = -(-length // CELL), max(1, length // (6 * CELL))
             starts = np.arange(0, len(cells), step)
             near = sums[np.minimum(starts + wide, len(cells))] - sums[starts]
-            near = unit(near.astype(np.float32)) @ places.T >= MIN_COSINE
-            for at in np.flatnonzero(near):
-                window, item = divmod(int(at), len(own))
-                yield int(own[item]), int(cuts[starts[window]]), wide * CELL
+            near = places @ unit(near.astype(np.float32)).T >= MIN_COSINE
+            for item, windows in zip(own.tolist(), near):
+                begin = cuts[starts[np.flatnonzero(windows)]]
+                for at in begin[self.may_hold(item, words, begin, wide * CELL)].tolist():
+                    yield item, at, wide * CELL
+
+    def may_hold(self, item: int, words: np.ndarray, begin: np.ndarray, length: int) -> np.ndarray:
+        """Whether enough of an item's words occur around each window, in any order.
+
+        No common subsequence is longer than that, so this loses no leak.
+        """
+        held = np.zeros(len(begin), np.int64)
+        around = np.arange(-(length // 2), length + length // 2)
+        for at in range(0, len(begin), WINDOWS_AT_ONCE):
+            places = (begin[at:at + WINDOWS_AT_ONCE, None] + around).clip(0, len(words) - 1)
+            features = (words[places] % np.uint64(FEATURES)).astype(np.int64)
+            for known, bits in self.bits[item]:
+                table = np.zeros(FEATURES, np.uint64)
+                table[known] = bits
+                held[at:at + WINDOWS_AT_ONCE] += np.bitwise_count(np.bitwise_or.reduce(table[features], axis=1))
+        return held >= ENOUGH_WITH_ANSWER * len(self.words[item])
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -160,8 +190,6 @@ def _leaks(items: Items):
                     for row in {bisect_right(bounds, at) - 1 for at in (start, (start + last) // 2, last)}:
                         low = max(bounds[row], start - length // 2)
                         near = words[low:min(bounds[row + 1], start + length + length // 2)].tolist()
-                        if len(items.known[item].intersection(near)) < ENOUGH_WITH_ANSWER / 2 * len(items.known[item]):
-                            continue
                         wanted = items.words[item]
                         share = common_subsequence(wanted, near) / len(wanted)
                         if share >= ENOUGH_WITH_ANSWER:
