@@ -63,6 +63,11 @@ def expect_row_values_to_be_complete(columns: Sequence[str] | None = None) -> Ru
                 {"columns": tuple(columns) if columns else None})
 
 
+def expect_rows_to_satisfy(condition: str) -> Rule:
+    """Every row meets a SQL condition; rows for which it is NULL count as missing."""
+    return Rule("expect_rows_to_satisfy", "condition", None, {"condition": condition})
+
+
 def expect_column_values_to_be_unique(column: str) -> Rule:
     return Rule("expect_column_values_to_be_unique", "unique", column)
 
@@ -140,6 +145,11 @@ def _value_rule(df: DataFrame, rule: Rule, idx: int) -> tuple[list[Column], Colu
         aggs = [F.count_if(any_missing).alias(p + "u")]
         u = F.col(p + "u")
         return aggs, _result(rule, u == 0, n, None, u, n)
+    if rule.kind == "condition":
+        met = F.expr(rule.params["condition"])
+        aggs = [F.count_if(met.isNull()).alias(p + "m"), F.count_if(~met).alias(p + "u")]
+        m, u = F.col(p + "m"), F.col(p + "u")
+        return aggs, _result(rule, u == 0, n, m, u, n - m)
     if rule.kind == "pair_ge":
         a, b = rule.params["a"], rule.params["b"]
         miss = is_missing(a, types[a]) | is_missing(b, types[b])
