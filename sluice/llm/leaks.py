@@ -81,13 +81,17 @@ def latent_vectors(texts: DataFrame) -> np.ndarray:
     counts = rows.pop(0)
     weights = np.log((counts.sum() + FEATURES) / (counts + 1))
     _, spread, directions = np.linalg.svd(np.array([rows[k] for k in sorted(rows)]) * weights, full_matrices=False)
-    spread, directions = spread[COMMON:COMMON + DIRECTIONS], directions[COMMON:COMMON + DIRECTIONS].T
-    scale = np.where(spread > 1e-9 * spread.max(initial=0), 1 / np.maximum(spread, 1e-300), 0)
-    vectors = directions * scale * weights[:, None]
+    # a few passages have few directions, and none of those can be spared
+    rank = int((spread > 1e-6 * spread.max(initial=0)).sum())
+    begin = max(0, min(COMMON, rank - DIRECTIONS))
+    kept = slice(begin, min(rank, begin + DIRECTIONS))
+    vectors = np.zeros((FEATURES, DIRECTIONS))
+    vectors[:, :kept.stop - begin] = directions[kept].T / spread[kept] * weights[:, None]
     # no single word may outweigh the rest of its passage
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    vectors *= np.minimum(1, 2 * np.median(lengths) / np.maximum(lengths, 1e-300))
-    return (vectors / max(np.median(lengths), 1e-300)).astype(np.float32)
+    usual = np.median(lengths[counts > 0]) if counts.any() else 1.0
+    vectors *= np.minimum(1, 2 * usual / np.maximum(lengths, 1e-300))
+    return (vectors / max(usual, 1e-300)).astype(np.float32)
 
 
 def common_subsequence(a: list, b: list) -> int:

@@ -135,6 +135,15 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 0), (101, 1), (102, 2)}
 
 
+def test_leaks_in_a_few_short_texts(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    for rows in ([(1, f"before it {item} after it"), (2, "nothing of the kind is here")],
+                 [(1, f"before it {item} after it")] + [(10 + i, " ".join(f"t{i * 7 + k}" for k in range(30))) for i in range(60)]):
+        found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                 spark.createDataFrame([(0, item)], "item_id long, text string"))
+        assert [(r.doc_id, r.item_id, r.share, r.answer) for r in found.collect()] == [(1, 0, 1.0, True)]
+
+
 def test_rules_and_links(spark):
     rows = [(1, "http://A.com/x", '<a href="http://b.org/">'), (2, "http://b.org/", None), (3, "http://c.net/es/1", ""),
             (4, "http://d.org", '<a href="//c.net/">'), (5, None, None), (6, "http://www.example.com/en/a?b", ""),
