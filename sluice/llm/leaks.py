@@ -1,21 +1,19 @@
 """Benchmark passages in training texts, exact or reworded.
 
-Passages of texts and benchmark items meet in a latent semantic space: the
-leading directions of the TF-IDF matrix of all passages, found by a
-distributed randomised singular value decomposition and scaled to equal
-spread.  Word windows about as long as an item slide over every text; those
-whose cosine with the item is high are candidates.  A candidate is a leak if
-enough of the item's words occur in it in their order (longest common
-subsequence); fewer are enough if it also holds the item's last words, where
-the answer stands, without a gap.
-
-A word is represented by one of ``FEATURES`` features, and a benchmark is
-assumed small enough for every task to hold it.
+A text holds an item if a stretch of it, twice as long as the item, has enough
+of the item's words in their order (longest common subsequence); fewer are
+enough if the stretch also has the item's last words, where the answer stands,
+without a gap.
+
+No such stretch is missed.  If at most 30% of an item's words are gone, then of
+any larger set of its words some are left.  Each item is looked up by such a
+set, made of the words that are rarest in the texts, and where enough of them
+are close together the texts are compared word by word.  The last words are
+looked up as a whole.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,75 +21,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.words import mix, row_blocks, word_hashes
+from sluice.llm.words import row_blocks, window_hashes, word_hashes
 from sluice.tables import read_table
 
-FEATURES, DIRECTIONS = 1 << 12, 32
-#: Words of the passages that the decomposition is made of, and rows of its sketch.
-PASSAGE, SKETCH_ROWS = 48, 128
-#: Leading directions left out: they tell languages and kinds of text apart, not passages.
-COMMON = 32
-#: Windows begin and end at multiples of so many words.
-CELL = 4
-#: Window lengths grow by this factor; each item uses the next one above nine tenths of its length.
-LENGTH_STEP = 1.25
-MIN_COSINE = 0.65
 ENOUGH, ENOUGH_WITH_ANSWER = 0.7, 0.5
 ANSWER_WORDS = 5
-BLOCK_BYTES = 1 << 19
-#: Windows whose words are looked up together.
-WINDOWS_AT_ONCE = 4096
+#: Length of the compared stretches, in lengths of the item.
+REACH = 2
+#: Of the words that must be left, the part that is looked up.
+LOOKED_UP = 0.25
+#: Words are counted, and ruled out, by the last bits of their hashes.
+BUCKETS = 1 << 16
+BLOCK_BYTES = 1 << 21
 
 
-def latent_vectors(texts: DataFrame) -> np.ndarray:
-    """A vector for each feature, such that the vectors of a passage's words add up to its place.
+def buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
 
-    The passage matrix is sketched in one pass: each passage is added to, or
-    taken from, one random row of a small matrix.  Its rows span the leading
-    directions of all passages.  As the sketch is linear, the weights (how rare
-    a word is among all words) can follow once the counts are known.
-    """
+
+def bucket_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """How many words of the texts fall into each of the wanted buckets; 0 for all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sketch = np.zeros(FEATURES), np.zeros((SKETCH_ROWS, FEATURES))
+        counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for at, end in row_blocks(batch["text"]):
-                hashes, first = word_hashes(batch["text"].slice(at, end - at), lower=True)
-                if len(hashes) == 0:
-                    continue
-                words = (hashes % np.uint64(FEATURES)).astype(np.int64)
-                cuts = np.unique(np.concatenate([np.arange(0, len(words), PASSAGE), first[first < len(words)]]))
-                random = mix(np.add.reduceat(hashes, cuts))
-                lengths = np.diff(np.append(cuts, len(words)))
-                words += np.repeat((random % np.uint64(SKETCH_ROWS)).astype(np.int64) * FEATURES, lengths)
-                signs = np.repeat(np.where(random >> np.uint64(63), 1.0, -1.0), lengths)
-                sketch += np.bincount(words, signs, minlength=sketch.size).reshape(sketch.shape)
-                counts += np.bincount(words % FEATURES, minlength=FEATURES)
-        rows = [counts, *sketch]
-        yield pa.record_batch({"part": pa.array(range(len(rows)), pa.int32()),
-                               "values": pa.array([r.astype(np.float32).tobytes() for r in rows])})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v.as_py(), np.float32).astype(np.float64) for v in table["values"])
-        return pa.table({"part": table["part"].slice(0, 1), "values": pa.array([total.tobytes()])})
-
-    parts = texts.mapInArrow(run, "part int, values binary").groupBy("part").applyInArrow(add, "part int, values binary")
-    rows = {r.part: np.frombuffer(r["values"], np.float64) for r in parts.collect()}
-    if not rows:
-        return np.zeros((FEATURES, DIRECTIONS), np.float32)
-    counts = rows.pop(0)
-    weights = np.log((counts.sum() + FEATURES) / (counts + 1))
-    _, spread, directions = np.linalg.svd(np.array([rows[k] for k in sorted(rows)]) * weights, full_matrices=False)
-    # a few passages have few directions, and none of those can be spared
-    rank = int((spread > 1e-6 * spread.max(initial=0)).sum())
-    begin = max(0, min(COMMON, rank - DIRECTIONS))
-    kept = slice(begin, min(rank, begin + DIRECTIONS))
-    vectors = np.zeros((FEATURES, DIRECTIONS))
-    vectors[:, :kept.stop - begin] = directions[kept].T / spread[kept] * weights[:, None]
-    # no single word may outweigh the rest of its passage
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    usual = np.median(lengths[counts > 0]) if counts.any() else 1.0
-    vectors *= np.minimum(1, 2 * usual / np.maximum(lengths, 1e-300))
-    return (vectors / max(usual, 1e-300)).astype(np.float32)
+            for at, end in row_blocks(batch["text"], BLOCK_BYTES):
+                counts += np.bincount(buckets(word_hashes(batch["text"].slice(at, end - at), lower=True)[0]), minlength=BUCKETS)
+        yield pa.record_batch({"bucket": pa.array(wanted), "n": pa.array(counts[wanted])})
+
+    out = np.zeros(BUCKETS, np.int64)
+    for r in texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        out[r.bucket] = r.n
+    return out
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -110,102 +70,110 @@ def has_run(words: list, run: list) -> bool:
     return any(words[i:i + len(run)] == run for i in range(len(words) - len(run) + 1))
 
 
-def position_bits(words: list[int]) -> list[tuple[list[int], np.ndarray]]:
-    """For every 64 words of an item, their features and the positions of each as bits of one number."""
-    out = []
-    for at in range(0, len(words), 64):
-        places: dict[int, int] = {}
-        for i, word in enumerate(words[at:at + 64]):
-            places[word % FEATURES] = places.get(word % FEATURES, 0) | 1 << i
-        out.append((list(places), np.array(list(places.values()), np.uint64)))
-    return out
+class Index:
+    """Finds the items that each of many hashes belongs to."""
+
+    def __init__(self, hashes: list[np.ndarray], items: list[int]):
+        keys = np.concatenate([np.empty(0, np.uint64), *hashes])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.items = keys[order], np.repeat(np.array(items, np.int64), [len(h) for h in hashes])[order]
+        self.known = np.zeros(BUCKETS, bool)
+        self.known[buckets(keys)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and item of every match."""
+        places = np.flatnonzero(self.known[buckets(hashes)])
+        low = np.searchsorted(self.keys, hashes[places])
+        n = np.searchsorted(self.keys, hashes[places], "right") - low
+        return np.repeat(places, n), self.items[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
 
 
 class Items:
-    """Benchmark items, grouped by the length of the window they are compared with."""
-
-    def __init__(self, rows: list[tuple[int, str]], vectors: np.ndarray):
-        self.vectors, self.ids, self.words = vectors, [], []
-        by_length: dict[int, list[int]] = {}
-        for item_id, text in rows:
-            words = word_hashes(pa.array([text]), lower=True)[0]
-            if len(words):
-                length = 4
-                while length < 0.9 * len(words):
-                    length = int(np.ceil(length * LENGTH_STEP))
-                by_length.setdefault(length, []).append(len(self.ids))
-                self.ids.append(item_id)
-                self.words.append(words.tolist())
-        self.bits = [position_bits(words) for words in self.words]
-        self.groups = [(length, np.array(own), unit(np.array([
-            vectors[np.array(self.words[i], np.uint64) % np.uint64(FEATURES)].sum(0) for i in own])))
-            for length, own in sorted(by_length.items())]
-
-    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Item, first word and length of the windows close to an item, in rows that begin at ``first``."""
-        if len(words) == 0:
-            return
-        # cells are counted from the beginning of each row, so none mixes two rows
-        cuts = np.flatnonzero((np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))) % CELL == 0)
-        cells = np.add.reduceat(self.vectors.take((words % np.uint64(FEATURES)).astype(np.int64), axis=0), cuts)
-        sums = np.concatenate([np.zeros((1, cells.shape[1])), np.cumsum(cells, axis=0, dtype=np.float64)])
-        for length, own, places in self.groups:
-            wide, step = -(-length // CELL), max(1, length // (6 * CELL))
-            starts = np.arange(0, len(cells), step)
-            near = sums[np.minimum(starts + wide, len(cells))] - sums[starts]
-            near = places @ unit(near.astype(np.float32)).T >= MIN_COSINE
-            for item, windows in zip(own.tolist(), near):
-                begin = cuts[starts[np.flatnonzero(windows)]]
-                for at in begin[self.may_hold(item, words, begin, wide * CELL)].tolist():
-                    yield item, at, wide * CELL
-
-    def may_hold(self, item: int, words: np.ndarray, begin: np.ndarray, length: int) -> np.ndarray:
-        """Whether enough of an item's words occur around each window, in any order.
-
-        No common subsequence is longer than that, so this loses no leak.
+    """Benchmark items, given by id and word hashes, and where to look for them."""
+
+    def __init__(self, ids: list[int], words: list[np.ndarray], counts: np.ndarray):
+        self.ids, self.words = ids, [w.tolist() for w in words]
+        self.reach = np.array([REACH * len(w) for w in words], np.int64)
+        left = [max(1, int(ENOUGH * len(w))) for w in words]
+        self.least = np.array([int(np.ceil(LOOKED_UP * k)) for k in left], np.int64)
+        self.rare = Index([np.unique(w[np.argsort(counts[buckets(w)], kind="stable")][:len(w) - k + least])
+                           for w, k, least in zip(words, left, self.least.tolist())], list(range(len(words))))
+        self.answers = {}
+        for width in {min(len(w), ANSWER_WORDS) for w in words}:
+            own = [i for i, w in enumerate(words) if min(len(w), ANSWER_WORDS) == width]
+            self.answers[width] = Index([window_hashes(words[i][-width:], width) for i in own], own)
+
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item, and first and last word at which a stretch that holds the item may begin.
+
+        Row i has the words from ``first[i]`` to ``first[i + 1]``.
+        """
+        place, item = self.rare.find(words)
+        order = np.lexsort((place, item))
+        place, item = place[order], item[order]
+        last = np.arange(len(place)) + self.least[item] - 1
+        one = np.flatnonzero(last < len(place))
+        one = one[(item[last[one]] == item[one]) & (place[last[one]] - place[one] < self.reach[item[one]])]
+        # the words from low to high must be in the stretch
+        found = [(item[one], place[one], place[last[one]])]
+        for width, index in self.answers.items():
+            place, item = index.find(window_hashes(words, width))
+            found.append((item, place, place + width - 1))
+        item, low, high = (np.concatenate(x) for x in zip(*found))
+        row = np.searchsorted(first, low, "right") - 1
+        begin = np.maximum(first[row], high - self.reach[item] + 1)
+        order = np.lexsort((begin, item, row))
+        order = order[(high < first[row + 1])[order]]
+        held = None
+        for r, i, a, b in zip(*(x[order].tolist() for x in (row, item, begin, low))):
+            if held and held[:2] == (r, i) and a <= held[3]:
+                held = r, i, held[2], max(b, held[3])
+            else:
+                if held:
+                    yield held
+                held = r, i, a, b
+        if held:
+            yield held
+
+    def best_stretch(self, item: int, words: list[int], starts: int) -> tuple[float, bool] | None:
+        """Share of the item's words and whether its last ones are there, in the best stretch that is enough.
+
+        The stretch begins at one of the first ``starts`` words.
         """
-        held = np.zeros(len(begin), np.int64)
-        around = np.arange(-(length // 2), length + length // 2)
-        for at in range(0, len(begin), WINDOWS_AT_ONCE):
-            places = (begin[at:at + WINDOWS_AT_ONCE, None] + around).clip(0, len(words) - 1)
-            features = (words[places] % np.uint64(FEATURES)).astype(np.int64)
-            for known, bits in self.bits[item]:
-                table = np.zeros(FEATURES, np.uint64)
-                table[known] = bits
-                held[at:at + WINDOWS_AT_ONCE] += np.bitwise_count(np.bitwise_or.reduce(table[features], axis=1))
-        return held >= ENOUGH_WITH_ANSWER * len(self.words[item])
+        wanted, reach = self.words[item], int(self.reach[item])
+        known = set(wanted)
 
+        def held(near: list[int]) -> tuple[float, bool] | None:
+            share = common_subsequence(wanted, near) / len(wanted)
+            if share < ENOUGH_WITH_ANSWER:
+                return None
+            answer = has_run(near, wanted[-ANSWER_WORDS:])
+            return (share, answer) if share >= ENOUGH or answer else None
 
-def unit(rows: np.ndarray) -> np.ndarray:
-    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
-    return rows / np.where(norms > 0, norms, 1)
+        most, best = held(words), None
+        for at in range(starts if most else 0):
+            if words[at] in known and (one := held(words[at:at + reach])):
+                best = max(best or one, one)
+                if best == most:
+                    break
+        return best
 
 
 def _leaks(items: Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple] = []
+            best: dict[tuple[int, int], tuple[float, bool]] = {}
             for at, end in row_blocks(batch["text"], BLOCK_BYTES):
                 words, first = word_hashes(batch["text"].slice(at, end - at), lower=True)
-                best: dict[tuple[int, int], tuple[float, bool]] = {}
-                bounds = first.tolist()
-                for item, start, length in items.candidates(words, first):
-                    last = min(start + length, len(words)) - 1
-                    for row in {bisect_right(bounds, at) - 1 for at in (start, (start + last) // 2, last)}:
-                        low = max(bounds[row], start - length // 2)
-                        near = words[low:min(bounds[row + 1], start + length + length // 2)].tolist()
-                        wanted = items.words[item]
-                        share = common_subsequence(wanted, near) / len(wanted)
-                        if share >= ENOUGH_WITH_ANSWER:
-                            answer = has_run(near, wanted[-ANSWER_WORDS:])
-                            if share >= ENOUGH or answer:
-                                best[at + row, item] = max(best.get((at + row, item), (0.0, False)), (share, answer))
-                found += [(row, items.ids[item], *value) for (row, item), value in best.items()]
-            rows = pa.array([f[0] for f in found], pa.int64())
+                for row, item, begin, last in items.candidates(words, first):
+                    near = words[begin:min(last + int(items.reach[item]), first[row + 1])].tolist()
+                    if one := items.best_stretch(item, near, last - begin + 1):
+                        best[at + row, item] = max(best.get((at + row, item), one), one)
+            rows = pa.array([row for row, _ in best], pa.int64())
             yield pa.record_batch({"row": batch["row"].take(rows), "id": batch["id"].take(rows),
-                                   "item_id": pa.array([f[1] for f in found], pa.int64()),
-                                   "share": pa.array([f[2] for f in found], pa.float64()),
-                                   "answer": pa.array([f[3] for f in found], pa.bool_())})
+                                   "item_id": pa.array([items.ids[item] for _, item in best], pa.int64()),
+                                   "share": pa.array([share for share, _ in best.values()], pa.float64()),
+                                   "answer": pa.array([answer for _, answer in best.values()], pa.bool_())})
     return run
 
 
@@ -220,9 +188,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """
     texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).alias("text"))
-    items = [(r.item_id, r.text or "") for r in benchmark.select("item_id", "text").distinct().collect()]
-    found = Items(items, latent_vectors(texts.select("text")))
-    return (texts.mapInArrow(_leaks(found), "row long, id long, item_id long, share double, answer boolean")
+    rows = [(r.item_id, word_hashes(pa.array([r.text], pa.string()), lower=True)[0])
+            for r in benchmark.select("item_id", "text").distinct().collect()]
+    ids, words = [i for i, w in rows if len(w)], [w for _, w in rows if len(w)]
+    wanted = np.unique(buckets(np.concatenate([np.empty(0, np.uint64), *words])))
+    items = Items(ids, words, bucket_counts(texts.select("text"), wanted))
+    return (texts.mapInArrow(_leaks(items), "row long, id long, item_id long, share double, answer boolean")
             .withColumnRenamed("id", id_column))
 
 

@@ -144,6 +144,51 @@ def test_leaks_in_a_few_short_texts(spark):
         assert [(r.doc_id, r.item_id, r.share, r.answer) for r in found.collect()] == [(1, 0, 1.0, True)]
 
 
+def reworded_passages():
+    """Made-up items, and texts that each hold one of them with a part of its words replaced, left out or moved apart."""
+    draw = random.Random(11)
+    words = [f"v{i}" for i in range(4000)]
+    common = [1 / (i + 10) for i in range(4000)]
+    items = [" ".join(draw.choices(words, common, k=k)) for k in (3, 15, 20, 27, 36, 45, 59)]
+    rows = []
+    for n in range(240):
+        wanted = draw.choice(items).split()
+        kept = set(draw.sample(range(len(wanted)), round(draw.choice([0.5, 0.6, 0.7, 0.8]) * len(wanted))))
+        if n % 2:
+            kept = set(range(len(wanted) - 5, len(wanted))) | set(sorted(kept)[:len(kept) - 5])
+        said = []
+        for i, word in enumerate(wanted):
+            said += [word] if i in kept else draw.choices(words, common, k=draw.choice([0, 1, 1, 2]))
+        around = draw.choices(words, common, k=60)
+        rows.append((n, " ".join(around[:30] + said + around[30:])))
+    return items, rows
+
+
+def test_reworded_leaks_match_brute_force(spark):
+    items, rows = reworded_passages()
+    expected = {}
+    for n, text in rows:
+        text = text.split()
+        for k, item in enumerate(items):
+            item = item.split()
+            for at in range(len(text)):
+                near = text[at:at + 2 * len(item)]
+                if near[0] not in item:
+                    continue
+                longest = [0] * (len(item) + 1)
+                for word in near:
+                    before = longest[:]
+                    for i, other in enumerate(item):
+                        longest[i + 1] = before[i] + 1 if word == other else max(before[i + 1], longest[i])
+                share, answer = longest[-1] / len(item), f" {' '.join(item[-5:])} " in f" {' '.join(near)} "
+                if share >= 0.7 or share >= 0.5 and answer:
+                    expected[n, k] = max(expected.get((n, k), (0.0, False)), (share, answer))
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                             spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.share, r.answer) for r in found.collect()} == expected
+    assert len(expected) > 120
+
+
 def test_rules_and_links(spark):
     rows = [(1, "http://A.com/x", '<a href="http://b.org/">'), (2, "http://b.org/", None), (3, "http://c.net/es/1", ""),
             (4, "http://d.org", '<a href="//c.net/">'), (5, None, None), (6, "http://www.example.com/en/a?b", ""),
