@@ -3,11 +3,11 @@
 Consistent weighted sampling over word n-grams, weighted by how often a text
 holds them.  For every sample, each n-gram draws its own random numbers from a
 hash: a step r from a gamma distribution, where its weight falls between two
-steps, and a value c from the same distribution.  The n-gram with the smallest
-c * exp(-r * (t + 1 - b)) is sampled together with its step number t.  Two texts
+steps, and a value from an exponential one.  The n-gram with the smallest
+value * exp(-r * t) is sampled together with its step number t.  Two texts
 sample the same with a probability equal to their generalised Jaccard
-similarity.  A gamma variable is the sum of two exponential ones, in a
-proportion b that is uniform, so a weight of one (t = 0) needs one logarithm.
+similarity.  A weight of one has t = 0, and as the order of the values is all
+that counts, the hash itself serves as the value there.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from sluice.llm.words import SEPARATORS
 from sluice.tables import read_table
 
-SAMPLES, SIZE = 32, 5
-FIELD = 21
-TAG = 1 << 26
+#: With so many samples, the standard error of a likeness is 0.045 at most.
+SAMPLES, SIZE = 128, 5
+FIELD = 31
+#: The upper 37 of a sample's 63 bits are its value, the others tell n-gram and step.
+TAG, VALUES = 1 << 26, 1 << 37
 #: Documents whose order is worked out together.
 STRETCH = 2000
 
@@ -30,24 +32,31 @@ def uniform(bits: Column, field: int) -> Column:
     return (F.shiftrightunsigned(bits, field * FIELD).bitwiseAND((1 << FIELD) - 1) + F.lit(0.5)) / float(1 << FIELD)
 
 
-def sample(gram: Column, weight: Column, number: int) -> Column:
-    """Draw of one n-gram in one sample: the smallest wins, and its last bits tell n-gram and step."""
-    bits = F.xxhash64(gram, F.lit(number))
-    other = F.xxhash64(gram, F.lit(number + SAMPLES))
-    c, rest = -F.ln(uniform(bits, 0) * uniform(bits, 1)), uniform(bits, 2)
-    first = -F.ln(uniform(other, 0))
-    r = first - F.ln(rest)
-    step = F.floor((F.ln(weight) + first) / r)
-    value = F.when(weight == 1, c * rest).otherwise(c * rest * F.exp(-r * step))
-    tag = F.when((weight == 1) | (step == 0), bits).otherwise(F.xxhash64(bits, step))
-    return (value * float(1 << 31)).cast("long") * TAG + tag.bitwiseAND(TAG - 1)
-
-
 def let(value: Column, use) -> Column:
     """``use(value)`` with the value worked out once, however often it is used."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def sample(gram: Column, number: Column) -> Column:
+    """Draw of an n-gram that occurs once: the smallest wins, and its last bits tell the n-gram."""
+    return F.shiftrightunsigned(F.xxhash64(gram, number), 1)
+
+
+def repeated_samples(gram: Column, weight: Column) -> Column:
+    """Draws of an n-gram that occurs more than once, in all samples; the last bits tell n-gram and step."""
+    def draw(number: Column) -> Column:
+        bits, other = sample(gram, number), F.xxhash64(gram, number + SAMPLES)
+        value = -F.log1p(-(F.shiftrightunsigned(bits, 26) + F.lit(0.5)) / float(VALUES))
+        # value and rest are the parts of a gamma variable, so their proportion is uniform
+        first, rest = -F.ln(uniform(other, 0)), -F.ln(uniform(other, 1))
+        drawn = F.struct(value.alias("value"), first.alias("first"), (first + F.log1p(rest / value)).alias("r"))
+        return let(drawn, lambda x: let(F.floor((F.ln(weight) + x["first"]) / x["r"]), lambda step: F.when(step == 0, bits).otherwise(
+            F.floor(-F.expm1(-x["value"] * F.exp(-x["r"] * step)) * float(VALUES)).cast("long") * TAG
+            + F.xxhash64(bits, step).bitwiseAND(TAG - 1))))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), draw)
+
+
 def weighted_grams(text: Column, size: int = SIZE) -> Column:
     """Hashes of the distinct word n-grams of a text and how often each occurs.
 
@@ -76,8 +85,10 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text_column: str = "tex
     Returns the keys and ``samples``, an array of numbers; texts without words have an empty one.
     """
     rows = texts.select(*keys, F.explode_outer(weighted_grams(F.coalesce(F.col(text_column), F.lit("")))).alias("one"))
-    rows = rows.select(*keys, F.col("one.gram").alias("gram"), F.col("one.n").cast("double").alias("n"))
-    least = [F.min(F.when(F.col("gram").isNotNull(), sample(F.col("gram"), F.col("n"), k))).alias(f"s{k}") for k in range(SAMPLES)]
+    gram, n = F.col("one.gram"), F.col("one.n").cast("double")
+    rows = rows.select(*keys, gram.alias("gram"), F.when(n > 1, repeated_samples(gram, n)).alias("repeated"))
+    least = [F.min(F.when(F.col("repeated").isNotNull(), F.get("repeated", F.lit(k)))
+                   .when(F.col("gram").isNotNull(), sample(F.col("gram"), F.lit(k)))).alias(f"s{k}") for k in range(SAMPLES)]
     return rows.groupBy(*keys).agg(*least).select(
         *keys, F.array_compact(F.array(*[f"s{k}" for k in range(SAMPLES)])).alias("samples"))
 

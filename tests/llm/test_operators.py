@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,7 +102,25 @@ def test_fingerprints_estimate_similarity(spark):
     made = fingerprints.fingerprint_texts(spark.createDataFrame(rows, "k long, text string"), ["k"])
     by = {r.k: r.samples for r in made.collect()}
     assert by[0] == by[1] and by[3] == by[4] == []
-    assert abs(sum(a == b for a, b in zip(by[0], by[2])) / len(by[0]) - 0.5) < 0.3
+    assert abs(sum(a == b for a, b in zip(by[0], by[2])) / len(by[0]) - 0.5) < 0.15
+
+
+def test_likeness_is_close_to_weighted_jaccard(spark):
+    draw = random.Random(2)
+    rows, true = [], []
+    for k in range(60):
+        # runs of one word repeat their n-grams, more often in one text than in the other
+        runs = [("w%d_%d " % (k, i)) * draw.randint(5, 12) for i in range(40)]
+        other = [r if draw.random() < 0.4 else r.split()[0] + " " + r * draw.randint(1, 2) for r in runs]
+        pair = ["".join(runs), "".join(other)]
+        a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in map(str.split, pair))
+        true.append((a & b).total() / (a | b).total())
+        rows += [(k, side, text) for side, text in enumerate(pair)]
+    texts = fingerprints.fingerprint_texts(spark.createDataFrame(rows, "k long, side int, text string"), ["k", "side"])
+    by = {(r.k, r.side): r.samples for r in texts.collect()}
+    errors = [sum(x == y for x, y in zip(by[k, 0], by[k, 1])) / len(by[k, 0]) - t for k, t in enumerate(true)]
+    assert abs(sum(errors)) / len(errors) < 0.02
+    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.06
 
 
 def test_chat_reads_back(spark):
