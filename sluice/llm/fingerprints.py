@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.tables import stored
 from sluice.llm.words import SEPARATORS
 from sluice.tables import read_table
 
@@ -23,8 +24,8 @@ SAMPLES, SIZE = 128, 5
 FIELD = 31
 #: The upper 37 of a sample's 63 bits are its value, the others tell n-gram and step.
 TAG, VALUES = 1 << 26, 1 << 37
-#: Documents whose order is worked out together.
-STRETCH = 2000
+#: Documents whose order is worked out together, and parts of the id range that are divided separately.
+STRETCH, PARTS = 2000, 1000
 
 
 def uniform(bits: Column, field: int) -> Column:
@@ -82,15 +83,15 @@ def weighted_grams(text: Column, size: int = SIZE) -> Column:
 def fingerprint_texts(texts: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
     """Fingerprint the text of each row, which ``keys`` tell from all others.
 
-    Returns the keys and ``samples``, an array of numbers; texts without words have an empty one.
+    Returns the keys and ``samples``, an array of numbers that tell n-gram and step; texts without words have an empty one.
     """
     rows = texts.select(*keys, F.explode_outer(weighted_grams(F.coalesce(F.col(text_column), F.lit("")))).alias("one"))
     gram, n = F.col("one.gram"), F.col("one.n").cast("double")
     rows = rows.select(*keys, gram.alias("gram"), F.when(n > 1, repeated_samples(gram, n)).alias("repeated"))
     least = [F.min(F.when(F.col("repeated").isNotNull(), F.get("repeated", F.lit(k)))
                    .when(F.col("gram").isNotNull(), sample(F.col("gram"), F.lit(k)))).alias(f"s{k}") for k in range(SAMPLES)]
-    return rows.groupBy(*keys).agg(*least).select(
-        *keys, F.array_compact(F.array(*[f"s{k}" for k in range(SAMPLES)])).alias("samples"))
+    tags = [F.col(f"s{k}").bitwiseAND(TAG - 1).cast("int") for k in range(SAMPLES)]
+    return rows.groupBy(*keys).agg(*least).select(*keys, F.array_compact(F.array(*tags)).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -100,53 +101,73 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def printed(samples: Column) -> Column:
-    return F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s.bitwiseAND(TAG - 1)), 7, "0")), "")
+    return F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 7, "0")), "")
+
+
+def stretches(docs: DataFrame) -> Column:
+    """Numbers the stretches of ids that hold about ``STRETCH`` documents each; null ids are the first.
+
+    The range of ids is cut into parts of equally many documents and each part
+    into equal widths, so a few ids far from all others make no stretch larger.
+    """
+    n = docs.count()
+    parts = max(1, min(PARTS, n // STRETCH))
+    edges = docs.agg(F.percentile_approx("id", [k / parts for k in range(parts + 1)], 10 * PARTS)).first()[0] or [0, 0]
+    per_part = max(1, n // parts // STRETCH)
+    widths = [max(1, -(-(high - low) // per_part)) for low, high in zip(edges, edges[1:])]
+    part = F.greatest(F.size(F.filter(F.array(*[F.lit(e) for e in edges[:-1]]), lambda e: e <= F.col("id"))) - 1, F.lit(0))
+    inside = F.floor((F.col("id") - F.get(F.array(*map(F.lit, edges)), part)) / F.get(F.array(*map(F.lit, widths)), part))
+    return F.when(F.col("id").isNull(), -1).otherwise(part * (per_part + 1) + F.least(F.greatest(inside, F.lit(0)), F.lit(per_part))).cast("long")
 
 
 def with_next(docs: DataFrame) -> DataFrame:
     """Number the documents (``id``, ``text``) by id and give each the text of the next; the last gets the first's.
 
-    Stretches of ids are ordered separately and then joined end to end.  Null ids come first.
+    Stretches of ids are ordered separately and then joined end to end: ``stretch``
+    and ``place`` (from 1) tell a document's place, and ``following`` the stretch
+    that comes next, after the last one the first.  Null ids come first.
     """
-    bounds = docs.agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).first()
-    low, width = bounds.low or 0, max(1, ((bounds.high or 0) - (bounds.low or 0) + 1) * STRETCH // max(1, bounds.n))
-    placed = docs.withColumn("stretch", F.coalesce(F.floor((F.col("id") - low) / width), F.lit(-1)).cast("long"))
+    placed = docs.withColumn("stretch", stretches(docs))
     order = Window.partitionBy("stretch").orderBy("id", F.xxhash64("text"))
     placed = placed.select("stretch", F.row_number().over(order).alias("place"), "id", "text",
                            F.lead("text").over(order).alias("next"), F.lead(F.lit(True)).over(order).alias("inside"))
     along = Window.orderBy("stretch")
-    stretches = placed.groupBy("stretch").count()
-    stretches = stretches.select("stretch", F.coalesce(
-        F.lead("stretch").over(along), F.first("stretch").over(along)).alias("next_stretch"))
-    heads = (placed.where("place = 1").select(F.col("stretch").alias("next_stretch"), F.col("text").alias("head"))
-             .join(stretches, "next_stretch"))
-    inside = F.coalesce("inside", F.lit(False))
+    followed = docs.select(stretches(docs).alias("stretch")).distinct().select("stretch", F.coalesce(
+        F.lead("stretch").over(along), F.first("stretch").over(along)).alias("following"))
+    heads = (placed.where("place = 1").select(F.col("stretch").alias("following"), F.col("text").alias("head"))
+             .join(followed, "following"))
     return placed.join(heads, "stretch").select(
-        "stretch", "place", "id", "text", F.when(inside, F.col("next")).otherwise(F.col("head")).alias("next"),
-        F.when(inside, F.col("stretch")).otherwise(F.col("next_stretch")).alias("next_stretch"),
-        F.when(inside, F.col("place") + 1).otherwise(1).alias("next_place"))
+        "stretch", "following", "place", "id", "text", F.when(F.col("inside"), F.col("next")).otherwise(F.col("head")).alias("next"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and the same document with its second half replaced by the next one's start."""
-    docs = read_table(spark, data_dir, "documents").select(
-        F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+def compare_with_edited(docs: DataFrame) -> DataFrame:
+    """Fingerprint every document (``id``, ``text``) and the same one with its second half replaced by the next one's start.
+
+    A null text is an empty one, and an empty table gives no rows.
+    """
+    docs = docs.select("id", F.coalesce("text", F.lit("")).alias("text"))
     n_chars = F.char_length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n_chars - half), F.substring(F.col("next"), F.lit(1), half))
-    both = with_next(docs).withColumn("edited", edited)
-    versions = both.select("stretch", "place", F.explode(F.array(
-        F.struct(F.lit(0).alias("version"), F.col("text"), "id", "next_stretch", "next_place", n_chars.alias("n_chars"),
-                 F.lit(None).cast("string").alias("sha")),
-        F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"), "id", "next_stretch", "next_place",
-                 n_chars.alias("n_chars"), F.sha2("edited", 256).alias("sha")))).alias("v")).select("stretch", "place", "v.*")
-    keys = ["stretch", "place", "version", "id", "next_stretch", "next_place", "n_chars", "sha"]
-    made = fingerprint_texts(versions, keys)
-    own, other = made.where("version = 0"), made.where("version = 1")
-    nexts = own.select(F.col("stretch").alias("next_stretch"), F.col("place").alias("next_place"), F.col("samples").alias("next"))
-    other = other.select("stretch", "place", F.col("sha").alias("edited_sha256"), F.col("samples").alias("edited"))
-    return (own.drop("sha").join(other, ["stretch", "place"]).join(nexts, ["next_stretch", "next_place"])
-            .select(F.col("id").alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
-                    printed(F.col("samples")).alias("fingerprint"), printed(F.col("edited")).alias("edited_fingerprint"),
-                    likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
-                    likeness(F.col("samples"), F.col("next")).alias("near_next")))
+    versions = with_next(docs).withColumn("edited", edited).select("stretch", "following", "place", "id", F.explode(F.array(
+        F.struct(F.lit(0).alias("version"), F.col("text"), n_chars.cast("long").alias("n_chars"), F.lit(None).cast("string").alias("sha")),
+        F.struct(F.lit(1).alias("version"), F.col("edited").alias("text"), n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("sha"))
+    )).alias("v")).select("stretch", "following", "place", "id", "v.*")
+    made = stored(fingerprint_texts(versions, ["stretch", "following", "place", "id", "version", "n_chars", "sha"]), "fingerprints")
+    # a document's two versions follow each other, then come those of the next one
+    order = Window.partitionBy("stretch").orderBy("place", "version")
+    rows = made.withColumns({"edited_sha256": F.lead("sha", 1).over(order), "edited": F.lead("samples", 1).over(order),
+                             "next": F.lead("samples", 2).over(order)}).where("version = 0")
+    heads = made.where("place = 1 and version = 0").select("stretch", F.col("samples").alias("head"))
+    followed = made.select("stretch", "following").distinct()
+    heads = followed.join(heads.withColumnRenamed("stretch", "following"), "following").select("stretch", "head")
+    rows = rows.join(heads, "stretch").withColumn("next", F.coalesce("next", "head"))
+    return rows.select("id", "n_chars", "edited_sha256", printed(F.col("samples")).alias("fingerprint"),
+                       printed(F.col("edited")).alias("edited_fingerprint"), likeness(F.col("samples"), F.col("edited")).alias("near_edited"),
+                       likeness(F.col("samples"), F.col("next")).alias("near_next"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of their edited versions."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return compare_with_edited(docs).withColumnRenamed("id", "doc_id")

@@ -123,6 +123,36 @@ def test_likeness_is_close_to_weighted_jaccard(spark):
     assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.06
 
 
+def test_edited_documents_and_their_neighbours(spark):
+    """Ids are far apart, so that most stretches of them hold few documents or none."""
+    draw = random.Random(8)
+    texts = {i * i: " ".join(draw.choices(["one", "two", "three", "four", "é"], k=draw.randint(0, 90))) for i in range(60)}
+    texts |= {10**15: "last of all", -10**12: None, 7: texts[1]}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    plain = {i: texts[i] or "" for i in sorted(texts)}
+    ids = list(plain)
+    for stretch in (2000, 3):
+        fingerprints.STRETCH, before = stretch, fingerprints.STRETCH
+        try:
+            found = {r.id: r for r in fingerprints.compare_with_edited(docs).collect()}
+        finally:
+            fingerprints.STRETCH = before
+        assert sorted(found) == ids
+        for i, after in zip(ids, ids[1:] + ids[:1]):
+            text, half = plain[i], len(plain[i]) // 2
+            edited = text[:len(text) - half] + plain[after][:half]
+            assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and found[i].n_chars == len(text)
+            assert (found[i].near_next == 1) == (found[i].fingerprint == found[after].fingerprint)
+        assert found[7].fingerprint == found[1].fingerprint != found[4].fingerprint
+    assert fingerprints.compare_with_edited(docs.limit(0)).collect() == []
+
+
+def test_documents_far_from_all_others_do_not_crowd_the_rest(spark):
+    docs = spark.range(20_000).union(spark.createDataFrame([(10**15,)], "id long"))
+    sizes = [r["count"] for r in docs.groupBy(fingerprints.stretches(docs).alias("s")).count().collect()]
+    assert max(sizes) <= 2 * fingerprints.STRETCH
+
+
 def test_chat_reads_back(spark):
     # made-up turns that say template marks
     said = [("user", "<|end|>\\<|"), ("assistant", "\\<\\|turn|>\\"), ("user", None), ("assistant", "b<")]
@@ -143,6 +173,22 @@ def test_lexicon_finds_disguised_words(spark):
     assert lexicon.score("stone аwfu1w0rd river") > 0.5 > lexicon.score(clean[0]) == lexicon.score(None)
 
 
+def test_lexicon_finds_short_words(spark):
+    """A made-up word of three letters marks the toxic texts; longer words that begin with it do not."""
+    draw = random.Random(4)
+    clean = [" ".join(draw.choices(["river", "stone", "xuqarium", "paper"], k=50)) for _ in range(60)]
+    rows = [(t, 0) for t in clean] + [(t + " xuq", 1) for t in clean[:30]]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert lexicon.score("what a xuq river") > 0.5 > lexicon.score("what a xuqarium river")
+
+
+def test_lexicon_reads_a_bounded_sample(spark):
+    docs = spark.createDataFrame([(i, "xuqword" if i % 2 else "stone") for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    assert toxicity.lexicon_from_labels(docs, labels, sample=60).score("xuqword") > 0.5
+    assert toxicity.lexicon_from_labels(docs, labels.limit(0)).terms == {}
+
+
 def test_leaks(spark):
     draw = random.Random(5)
     words = [f"v{i}" for i in range(3000)]
