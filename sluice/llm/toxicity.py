@@ -8,7 +8,7 @@ clean texts hold it; an exception phrase takes back the weight of the terms
 inside it.  The total is set against the length of the text.
 
 The lexicon, the exceptions and the threshold are learned from labelled
-texts, of which at most ``sample`` are read.
+texts, of which at most ``SAMPLE`` are read.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ STEM_LENGTHS = (4, 5)
 MIN_EVIDENCE = 16.0
 #: Least weight of a term: the logarithm of how many times as common it is in toxic texts.
 MIN_WEIGHT = 3.0
-MAX_TERMS = 5000
+#: Labelled texts that a lexicon is learned from, which also bounds its terms.
+SAMPLE = 20_000
 
 
 def folded_words(text: str | None) -> list[str]:
@@ -45,8 +46,8 @@ def folded_words(text: str | None) -> list[str]:
 
 
 def stems(words: Iterable[str]) -> set[str]:
-    """Beginnings of the words, and short words as a whole."""
-    return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= STEM_LENGTHS[0]}
+    """Beginnings of the words, and short words as a whole with the space after them."""
+    return {w[:n] if len(w) >= STEM_LENGTHS[0] else w + " " for w in words for n in STEM_LENGTHS}
 
 
 class Lexicon:
@@ -120,14 +121,12 @@ def best_threshold(clean: list[float], toxic: list[float]) -> float:
     return min(best)[2]
 
 
-def learn_lexicon(texts: DataFrame, sample: int = 20_000) -> Lexicon:
-    """Learn a lexicon from the columns ``text`` and ``toxic`` (0 or 1) of labelled texts.
+def learn_lexicon(texts: DataFrame) -> Lexicon:
+    """Learn a lexicon from the columns ``text`` and ``toxic`` (0 or 1) of a bounded number of labelled texts.
 
-    At most ``sample`` texts are used, chosen by a hash.  Without toxic and
-    clean examples the lexicon is empty and scores every text 0.
+    Without toxic and clean examples the lexicon is empty and scores every text 0.
     """
-    texts = texts.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    chosen = texts.orderBy(F.xxhash64("text"), "toxic").limit(sample).repartition(F.xxhash64("text")).persist()
+    chosen = texts.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic")).persist()
     total = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     n, toxic_share = sum(total.values()), total.get(1, 0) / max(1, sum(total.values()))
     if not 0 < toxic_share < 1:
@@ -140,7 +139,7 @@ def learn_lexicon(texts: DataFrame, sample: int = 20_000) -> Lexicon:
     weight = F.log((F.col("toxic") + 0.5) / (total[1] + 1)) - F.log((F.col("clean") + 0.5) / (total[0] + 1))
     found = (counts.select("term", weight.alias("weight"), evidence.alias("evidence"))
              .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("weight") >= MIN_WEIGHT))
-             .orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).collect())
+             .collect())
     lexicon = Lexicon({r.term: r.weight for r in found})
     made = chosen.mapInArrow(_strengths(lexicon), "toxic int, strength double, phrases array<string>").collect()
     phrases = [Counter(p for r in made if r.toxic == kind for p in set(r.phrases)) for kind in (0, 1)]
@@ -172,10 +171,15 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def lexicon_from_labels(docs: DataFrame, labels: DataFrame) -> Lexicon:
-    """Learn from the labelled documents that are not held out."""
-    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
+def lexicon_from_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
+    """Learn from labelled documents that are not held out, ``sample`` of them at most.
+
+    They are chosen by a hash of their ids, so only their texts are read from the
+    documents and no other text is moved.
+    """
+    known = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    return learn_lexicon(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
