@@ -196,7 +196,8 @@ def repeated_windows(texts: DataFrame, width: int, batches: int = BATCHES, crowd
     index = SuffixIndex()
     hits = [index.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == k).select("suffix")) for k in range(batches)]
     # a later batch finds what it shares with earlier ones, so the suffix is known whichever text it came from
-    common = stored(found.join(reduce(DataFrame.union, hits).distinct(), "suffix", "left_semi"), "common")
+    repeated = stored(reduce(DataFrame.union, hits).distinct(), "repeated")
+    common = stored(found.join(repeated, "suffix", "left_semi"), "common")
     kinds = stored(common.groupBy("suffix", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "n")).alias("place")), "kinds")
     equal = common.join(kinds.where("copies > 1"), ["suffix", "around"], "left_semi").select("row", "start", "n")
 
@@ -208,8 +209,8 @@ def repeated_windows(texts: DataFrame, width: int, batches: int = BATCHES, crowd
     together = strings.where("not crowded").repartition("suffix").sortWithinPartitions("suffix")
     compared = together.mapInArrow(_repeated_windows(width), "row long, start long, n long")
     windows = strings.where("crowded").mapInArrow(_window_rows(width), "window long, row long, start long, single boolean")
-    repeated = windows.groupBy("window").count().where("count > 1")
-    crowded = windows.where("single").join(repeated, "window", "left_semi").select("row", "start", F.lit(1).cast("long").alias("n"))
+    twice = windows.groupBy("window").count().where("count > 1")
+    crowded = windows.where("single").join(twice, "window", "left_semi").select("row", "start", F.lit(1).cast("long").alias("n"))
     return equal.union(compared).union(crowded)
 
 
