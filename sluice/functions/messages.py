@@ -12,27 +12,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from sluice.functions.parsing import epoch_seconds_to_timestamp
+from sluice.functions.parsing import epoch_seconds_to_timestamp, json_object
 
 DECODED_COLUMNS = ("kafka_partition", "msg_offset", "song_id", "event_seconds",
                    "region", "action", "event_time")
 
 
+EVENT_FIELDS = StructType([StructField(n, VariantType(), True) for n in ("song_id", "timestamp", "region", "action")])
+NUMBER = ("BIGINT", "DECIMAL", "DOUBLE")
+# The text of a number that is not a plain integer, as the message writes it.
+SONG_NUMBER_PATTERN = r'"song_id"\s*:\s*(-?\d[-+.\deE]*)'
+
+
 def decode_payload(value: Column | str) -> Column:
     """Message bytes (UTF-8) parsed into the play-event struct."""
     c = F.col(value) if isinstance(value, str) else value
     text = c.cast("string")
-    parsed = F.when(F.rtrim(text).endswith("}"), F.try_parse_json(text))
+    event = json_object(text, EVENT_FIELDS)
 
     def field(name: str, target: str, *json_types: str) -> Column:
         """The field if it has one of the JSON types, else NULL."""
-        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
-        fits = F.regexp_replace(kind, r"\(.*", "").isin(*json_types)
-        return F.when(fits, F.try_variant_get(parsed, f"$.{name}", target)).alias(name)
+        kind = F.substring_index(F.schema_of_variant(event[name]), "(", 1)
+        return F.when(kind.isin(*json_types), F.try_variant_get(event[name], "$", target)).alias(name)
 
-    number = ("BIGINT", "DECIMAL", "DOUBLE")
-    return F.struct(field("song_id", "string", "STRING", *number), field("timestamp", "double", *number),
+    song = field("song_id", "string", "STRING", *NUMBER)
+    written = F.try_element_at(F.regexp_extract_all(text, F.lit(SONG_NUMBER_PATTERN), F.lit(1)), F.lit(-1))
+    fraction = song.rlike(r"^-?\d+[.eE]") & (written.try_cast("double") == song.try_cast("double"))
+    return F.struct(F.when(fraction, written).otherwise(song).alias("song_id"), field("timestamp", "double", *NUMBER),
                     field("region", "string", "STRING"), field("action", "string", "STRING"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 # A plain decimal integer: optional sign, then digits only.
 PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -71,3 +71,16 @@ def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:
     """
     c = F.col(seconds) if isinstance(seconds, str) else seconds
     return F.timestamp_micros(F.round(c * F.lit(1_000_000.0)).try_cast("long"))
+
+
+def json_object(text: Column | str, fields: StructType) -> Column:
+    """Fields of a JSON text; NULL unless the whole text is one valid JSON object.
+
+    White space around the object is allowed, any other text is not.  Of a key
+    that occurs twice, the last value counts.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    # As the first of two array elements, the text is checked to its end: a second
+    # object, a missing bracket or one too many changes the length of the array.
+    elements = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), ArrayType(fields), {"allowSingleQuotes": "false"})
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))

@@ -4,7 +4,8 @@ An API response usually wraps its records at some path, either as an array
 of objects (``{"data": [{"t": .., "v": ..}, ...]}``) or as parallel arrays
 (``{"hourly": {"t": [..], "v": [..]}}``).  Both shapes become one row per
 record.  Parsing is Spark's JSON reader with a declared schema, so only
-the named fields are materialised; documents that do not parse give no rows.
+the named fields are materialised; documents that are not valid JSON as a
+whole give no rows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
-from sluice.functions.parsing import decimal_text
+from sluice.functions.parsing import decimal_text, json_object
 
 
 def _nest(path: Sequence[str], inner: DataType) -> StructType:
@@ -42,7 +43,7 @@ def explode_records(documents: DataFrame, json_col: str, fields: StructType, rec
         inner = StructType([StructField(f.name, ArrayType(StringType()), True) for f in fields])
     else:
         inner = ArrayType(fields)
-    parsed = documents.select(*keep, F.from_json(json_col, _nest(path, inner)).alias("__doc"))
+    parsed = documents.select(*keep, json_object(json_col, _nest(path, inner)).alias("__doc"))
     node = F.col("__doc")
     for name in path:
         node = node[name]

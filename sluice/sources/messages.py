@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+# Messages in one file of a recorded topic.
+SLICE_ROWS = 500_000
+
 MESSAGE_SCHEMA = StructType([
     StructField("msg_offset", LongType(), True),
     StructField("kafka_partition", IntegerType(), True),
@@ -59,6 +62,25 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
+def record_topic(messages: DataFrame, path: str, slice_rows: int = SLICE_ROWS, least_slices: int = 4) -> str:
+    """Write messages as a replay folder whose files hold them in order of arrival.
+
+    A file stream takes older files first, so each slice is dated later than the
+    one before it.  Returns ``path``.
+    """
+    slices = max(least_slices, messages.count() // slice_rows)
+    ordered = messages.repartitionByRange(slices, "broker_ts", "kafka_partition", "msg_offset")
+    ordered.sortWithinPartitions("broker_ts", "kafka_partition", "msg_offset").write.parquet(path)
+    context = messages.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    written = sorted((f for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")),
+                     key=lambda f: f.getPath().getName())
+    for k, file in enumerate(written):
+        files.setTimes(file.getPath(), file.getModificationTime() - 1000 * (len(written) - k), -1)
+    return path
+
+
 def read_messages(spark: SparkSession, source: str, fmt: str = "parquet",
                   topic: str | None = None) -> DataFrame:
     """Read all messages once, as a batch (same sources as the stream)."""

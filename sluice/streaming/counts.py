@@ -15,10 +15,12 @@ LATENESS = "10 minutes"
 def play_stream(spark: SparkSession, source: str, fmt: str = "parquet", topic: str | None = None,
                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """Decoded play events (action exactly ``play``) of a message stream.
-
-    Keeps ``broker_ts`` as the arrival time next to the event fields.
     """
-    messages = read_message_stream(spark, source, fmt, topic, max_files_per_trigger, options)
+    return decoded_plays(read_message_stream(spark, source, fmt, topic, max_files_per_trigger, options))
+
+
+def decoded_plays(messages: DataFrame) -> DataFrame:
+    """Decoded play events of messages, with their arrival time ``broker_ts``."""
     decoded = decode_play_messages(messages, keep=("kafka_partition", "msg_offset", "broker_ts"))
     return decoded.filter(F.col("action") == "play")
 

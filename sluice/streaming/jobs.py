@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.session import is_directory, new_work_path, use_utc
-from sluice.streaming.counts import event_time_counts, play_stream, processing_time_counts
+from sluice.sources.messages import read_message_stream, record_topic
+from sluice.streaming.counts import decoded_plays, event_time_counts, processing_time_counts
 from sluice.streaming.feeds import batch_top_n, latest_counts, start_update_feed, write_batch
+from sluice.streaming.health import latest_health, start_health_feed
+from sluice.streaming.landing import EVENT_SCHEMA, rising_songs, start_landing
 from sluice.streaming.leaderboard import TrendingLeaderboard
-from sluice.tables import PLAY_MESSAGES, table_path
+from sluice.tables import PLAY_MESSAGES, read_table
 
 COUNT_COLUMNS = ("window_start timestamp, window_end timestamp, region string, song_id string, "
                  "count bigint")
@@ -27,14 +30,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _source(spark: SparkSession, data_dir: str):
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded topic as a stream: messages in order of arrival, one slice of them in each batch."""
     use_utc(spark)
-    path = table_path(data_dir, PLAY_MESSAGES)
-    if is_directory(spark, path):
-        return play_stream(spark, path)
-    # A topic stored as a single file: a file stream reads a folder, so the folder
-    # is watched with a filter on that file's name.
-    return play_stream(spark, data_dir.rstrip("/"), options={"pathGlobFilter": path.rsplit("/", 1)[-1]})
+    path = record_topic(read_table(spark, data_dir, PLAY_MESSAGES), new_work_path(spark, "topic"))
+    return read_message_stream(spark, path, max_files_per_trigger=1)
+
+
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decoded_plays(_topic(spark, data_dir))
 
 
 def _record(path: str):
@@ -95,3 +99,21 @@ def trending_songs_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.table(spark)
 
 
+def play_events_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean event table landed from the message stream: each event once, undecodable messages set aside."""
+    base = new_work_path(spark, "play-events")
+    for query in start_landing(_topic(spark, data_dir), base):
+        query.awaitTermination()
+    return read_or_empty(spark, f"{base}/events", EVENT_SCHEMA)
+
+
+def rising_songs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs per region and day whose plays grew most since the day before."""
+    return rising_songs(play_events_landing(spark, data_dir))
+
+
+def play_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message volume, undecodable messages and delivery delay per five minutes, as published for a dashboard."""
+    base = new_work_path(spark, "stream-health")
+    start_health_feed(_topic(spark, data_dir), f"{base}/feed", f"{base}/checkpoint").awaitTermination()
+    return latest_health(read_or_empty(spark, f"{base}/feed", "msg_value binary, batch_id bigint"))
