@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from sluice.functions.parsing import is_missing, nan_to_null
+from sluice.functions.parsing import is_floating, is_missing, nan_to_null
 from sluice.operators.quantiles import exact_quantiles, grouped_exact_quantiles, null_safe_join
 
 RESULT_SCHEMA = StructType([
@@ -63,9 +63,9 @@ def expect_row_values_to_be_complete(columns: Sequence[str] | None = None) -> Ru
                 {"columns": tuple(columns) if columns else None})
 
 
-def expect_rows_to_satisfy(condition: str) -> Rule:
+def expect_rows_to_meet_predicate(condition: str) -> Rule:
     """Every row meets a SQL condition; rows for which it is NULL count as missing."""
-    return Rule("expect_rows_to_satisfy", "condition", None, {"condition": condition})
+    return Rule("expect_rows_to_meet_predicate", "condition", None, {"condition": condition})
 
 
 def expect_column_values_to_be_unique(column: str) -> Rule:
@@ -93,6 +93,26 @@ def expect_column_quantile_values_to_be_between(column: str, quantiles: Sequence
                 {"quantiles": tuple(quantiles), "ranges": tuple(tuple(r) for r in ranges)})
 
 
+def failed_rules(df: DataFrame, rules: dict[str, str], output: str = "failed_rules") -> DataFrame:
+    """Add the names of the rules that each row breaks, in the order of ``rules``.
+
+    ``rules`` maps names to SQL conditions on the row's columns.  A rule is
+    broken only if its condition is false: a missing value (NULL or NaN) that
+    leaves it undecided breaks nothing.
+    """
+    row = F.struct("*").alias("__row")
+    values = [nan_to_null(f.name).alias(f.name) if is_floating(f.dataType) else F.col(f.name) for f in df.schema]
+    broken = F.array_compact(F.array(*[F.when(~F.expr(condition), F.lit(name)) for name, condition in rules.items()]))
+    return df.select(row, *values).select("__row.*", broken.cast("array<string>").alias(output))
+
+
+def split_by_rules(df: DataFrame, rules: dict[str, str], accepted_path: str, quarantine_path: str) -> None:
+    """Write the rows that break no rule to one table and all others, with ``failed_rules``, to another."""
+    checked = failed_rules(df, rules)
+    checked.filter(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(accepted_path)
+    checked.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(quarantine_path)
+
+
 def _result(rule: Rule, success: Column, element: Column, missing: Column | None,
             unexpected: Column | None, checked: Column | None,
             observed: Column | None = None) -> Column:

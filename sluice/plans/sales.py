@@ -8,8 +8,12 @@ histogram exchanges only its per-bin counts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sluice.functions.parsing import nan_to_null
 from sluice.operators.cleaning import drop_missing
 from sluice.operators.profiling import describe_numeric, describe_sql, histogram, missing_counts
 from sluice.operators.scaling import zscore
@@ -18,6 +22,7 @@ from sluice.sources.csv import write_csv
 from sluice.tables import SHOP_DAILY, read_table
 
 HISTOGRAM_BINS = 20
+FORECAST_DAYS = 28
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +118,41 @@ def sales_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_PROFILE_REPORT_SQL = describe_sql(f"({_ZSCORE_SQL})", ["sales", "sales_normalized"])
+
+
+def shop_days(sales: DataFrame) -> DataFrame:
+    """One row per shop and day: the mean of the day's known sales, NULL if there are none."""
+    return sales.groupBy("shop_id", "sale_date").agg(F.avg(nan_to_null("sales")).alias("sales"))
+
+
+def forecast_sales(history: DataFrame, first_day: dt.date, days: int = FORECAST_DAYS) -> DataFrame:
+    """Sales of each shop on the ``days`` days from ``first_day``, from its days before that.
+
+    A shop's usual day is the median of its sales, which outliers do not move.
+    How a weekday differs from it is learned from all shops together, as one
+    shop's weekdays are too few to tell from chance.
+    """
+    known = history.filter((F.col("sale_date") < F.lit(first_day)) & F.col("sales").isNotNull())
+    usual = known.groupBy("shop_id").agg(F.median("sales").alias("usual"))
+    weekday = F.weekday("sale_date").alias("weekday")
+    ratio = F.percentile_approx(F.col("sales") / F.col("usual"), 0.5, 10_000)
+    levels = known.join(usual, "shop_id").filter("usual > 0").groupBy(weekday).agg(ratio.alias("level"))
+    ahead = F.sequence(F.lit(first_day), F.lit(first_day + dt.timedelta(days - 1)))
+    return (usual.select("shop_id", "usual", F.explode(ahead).alias("sale_date")).withColumn("weekday", F.weekday("sale_date"))
+            .join(F.broadcast(levels), "weekday", "left")
+            .select("shop_id", "sale_date", (F.col("usual") * F.coalesce("level", F.lit(1.0))).alias("forecast")))
+
+
+def run_sales_forecast(sales: DataFrame, forecast_path: str, days: int = FORECAST_DAYS) -> DataFrame:
+    """Write forecasts for the ``days`` days after the latest one, and return those for the latest ones beside actual sales."""
+    history = shop_days(sales)
+    latest = sales.agg(F.max("sale_date")).first()[0] or dt.date(1970, 1, 1)
+    forecast_sales(history, latest + dt.timedelta(1), days).write.mode("overwrite").parquet(forecast_path)
+    tried = forecast_sales(history, latest - dt.timedelta(days - 1), days)
+    return tried.join(history.withColumnRenamed("sales", "actual"), ["shop_id", "sale_date"], "left").select(
+        "shop_id", "sale_date", "actual", "forecast")
+
+
+def shop_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the latest four weeks from the days before them, beside the actual sales."""
+    return run_sales_forecast(daily_sales(spark, data_dir), new_work_path(spark, "sales-forecast"))

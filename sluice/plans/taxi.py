@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluice.operators import quality as q
 from sluice.operators.profiling import histogram
 from sluice.plans.sales import histogram_sql
-from sluice.session import use_utc
+from sluice.session import new_work_path, use_utc
 from sluice.tables import TAXI_TRIPS, read_table
 
 TRIP_COLUMNS = ("trip_id", "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count",
@@ -32,6 +32,16 @@ ORDERED_COLUMNS = q.expect_table_columns_to_match_ordered_list(TRIP_COLUMNS)
 FARE_QUARTILES = q.expect_column_quantile_values_to_be_between(
     "fare_amount", (0.25, 0.5, 0.75), ((5, 10), (7, 14), (10, 20)))
 
+ENDS_AFTER_START_TIPS_BY_CARD = q.expect_rows_to_meet_predicate(
+    "dropoff_ts >= pickup_ts AND (payment_type = 1 OR tip_amount = 0)")
+
+# Rules of a plausible trip; trips that break one are kept out of reports.
+TRIP_RULES = {
+    "passenger_count": "passenger_count BETWEEN 1 AND 6",
+    "trip_times": "dropoff_ts >= pickup_ts",
+    "total_amount": "total_amount >= fare_amount",
+}
+
 SUITE = (PASSENGERS, COMPLETE_ROWS, UNIQUE_TRIP, TOTAL_AT_LEAST_FARE, HAS_ROWS, ORDERED_COLUMNS,
          FARE_QUARTILES)
 
@@ -70,6 +80,18 @@ def expect_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.validate(trips(spark, data_dir), [FARE_QUARTILES])
 
 
+def expect_trip_row_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trip ends no earlier than it starts, and only card payments carry a tip."""
+    return q.validate(trips(spark, data_dir), [ENDS_AFTER_START_TIPS_BY_CARD])
+
+
+def taxi_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write accepted and quarantined trips to tables of their own and return the quarantined ones."""
+    base = new_work_path(spark, "taxi-trips")
+    q.split_by_rules(trips(spark, data_dir), TRIP_RULES, f"{base}/accepted", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
 def taxi_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six rules in one run: one result row per rule; the table is not changed."""
     return q.validate(trips(spark, data_dir), SUITE)
@@ -148,3 +170,20 @@ UNION ALL
 SELECT 'expect_table_columns_to_match_ordered_list', NULL,
        {_ACTUAL_COLUMNS} = '{",".join(TRIP_COLUMNS)}', count(*), NULL, NULL, NULL, {_ACTUAL_COLUMNS}
 FROM taxi_trips"""
+
+
+EXPECT_TRIP_ROW_PREDICATE_SQL = """
+WITH t AS (SELECT dropoff_ts >= pickup_ts AND (payment_type = 1 OR tip_amount = 0) AS holds FROM taxi_trips),
+c AS (SELECT count(*) AS n, count(holds) AS checked, CAST(count_if(NOT holds) AS BIGINT) AS u FROM t)
+SELECT 'expect_rows_to_meet_predicate' AS expectation, CAST(NULL AS VARCHAR) AS column_name, u = 0 AS success,
+       n AS element_count, n - checked AS missing_count, u AS unexpected_count,
+       CASE WHEN checked > 0 THEN 100.0 * u / checked END AS unexpected_percent, CAST(NULL AS VARCHAR) AS observed_value
+FROM c"""
+
+TAXI_TRIPS_QUARANTINE_SQL = """
+SELECT * FROM (SELECT *, list_filter([
+    CASE WHEN passenger_count < 1 OR passenger_count > 6 THEN 'passenger_count' END,
+    CASE WHEN dropoff_ts < pickup_ts THEN 'trip_times' END,
+    CASE WHEN total_amount < fare_amount AND NOT isnan(fare_amount) AND NOT isnan(total_amount) THEN 'total_amount' END
+  ], lambda r: r IS NOT NULL) AS failed_rules FROM taxi_trips)
+WHERE len(failed_rules) > 0"""

@@ -8,15 +8,15 @@ the per-station summary groups on a key with a bounded number of stations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import blank_to_null_double
 from sluice.operators.cleaning import clean_ranges
 from sluice.operators.profiling import describe_numeric, describe_sql
-from sluice.session import new_work_path, use_utc
+from sluice.session import new_work_path, saved, use_utc
 from sluice.sources.csv import read_positional_csv, write_csv
-from sluice.sources.weather import flatten_weather_responses
+from sluice.sources.weather import READING_FIELDS, flatten_weather_responses
 from sluice.tables import WEATHER_RESPONSES, read_table
 
 # Valid ranges of the readings, inclusive: degrees Celsius, percent, m/s.
@@ -110,7 +110,8 @@ FROM ({WEATHER_RANGE_CLEAN_SQL}) GROUP BY station_code"""
 
 def weather_readings_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of the readings, before cleaning."""
-    return describe_numeric(readings(spark, data_dir), ["temperature", "humidity", "wind_speed"])
+    # written once, so that the passes that look for quartiles do not parse the responses again
+    return describe_numeric(saved(readings(spark, data_dir), "readings"), ["temperature", "humidity", "wind_speed"])
 
 
 WEATHER_READINGS_DESCRIBE_SQL = describe_sql(f"({WEATHER_READINGS_FLATTEN_SQL})",
@@ -225,3 +226,45 @@ SELECT station_code, count(*) AS responses,
        CAST(count_if(http_status = 200) - count(DISTINCT CASE WHEN http_status = 200
             THEN sha256(body) END) AS BIGINT) AS repeated
 FROM weather_responses GROUP BY station_code"""
+
+
+def hourly_series(found: DataFrame, longest_gap: int = 6) -> DataFrame:
+    """One row per station and hour from its first to its last reading, with short gaps filled.
+
+    ``found`` has station_code, requested_at, response_id, reading_time and the
+    readings.  Of several readings in an hour, the one from the latest response
+    counts.  A missing value lies on the straight line between the nearest hours
+    that have it, if these are at most ``longest_gap`` hours apart; ``filled``
+    tells whether any value of the row does.
+    """
+    newest = F.max(F.struct("requested_at", "response_id", "reading_time", *READING_FIELDS)).alias("r")
+    hours = (found.filter("station_code IS NOT NULL AND reading_time IS NOT NULL")
+             .groupBy("station_code", F.date_trunc("hour", "reading_time").alias("hour")).agg(newest))
+    in_order = Window.partitionBy("station_code").orderBy("hour")
+    hours = hours.select("station_code", "hour", *[F.col(f"r.{c}").alias(c) for c in READING_FIELDS],
+                         F.lead("hour").over(in_order).alias("next_hour"))
+    until = F.coalesce(F.col("next_hour") - F.expr("INTERVAL 1 HOUR"), F.col("hour"))
+    every = hours.select("*", F.explode(F.sequence("hour", until, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    has_reading = F.col("hour") == F.col("hour_start")
+    every = every.select("station_code", "hour_start", F.unix_seconds("hour_start").alias("t"),
+                         *[F.when(has_reading, F.col(c)).alias(c) for c in READING_FIELDS])
+    along = Window.partitionBy("station_code").orderBy("hour_start")
+    before, after = along.rowsBetween(Window.unboundedPreceding, 0), along.rowsBetween(0, Window.unboundedFollowing)
+
+    def between(c: str) -> Column:
+        point = F.when(F.col(c).isNotNull(), F.struct("t", F.col(c).alias("v")))
+        a, b = F.last(point, ignorenulls=True).over(before), F.first(point, ignorenulls=True).over(after)
+        line = a["v"] + (b["v"] - a["v"]) * (F.col("t") - a["t"]) / (b["t"] - a["t"])
+        return F.when(F.col(c).isNull() & (b["t"] - a["t"] <= longest_gap * 3600), line).alias(f"{c}_line")
+
+    lines = every.select("*", *[between(c) for c in READING_FIELDS])
+    filled = F.greatest(*[F.col(f"{c}_line").isNotNull() for c in READING_FIELDS])
+    return lines.select("station_code", "hour_start", *[F.coalesce(c, f"{c}_line").alias(c) for c in READING_FIELDS],
+                        filled.alias("filled"))
+
+
+def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly series per station out of repeated and failed fetches, gaps of up to 6 hours filled."""
+    use_utc(spark)
+    responses = read_table(spark, data_dir, WEATHER_RESPONSES)
+    return hourly_series(flatten_weather_responses(responses, keep=("station_code", "requested_at", "response_id")))

@@ -27,18 +27,18 @@ HOURLY_FIELDS = StructType(
 HOUR_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
-def flatten_weather_responses(responses: DataFrame) -> DataFrame:
+def flatten_weather_responses(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "station_code")) -> DataFrame:
     """One row per hourly observation.
 
-    Output: response_id, station_code, reading_time, temperature, humidity,
+    Output: the ``keep`` columns, reading_time, temperature, humidity,
     wind_speed.  A JSON null, or an array shorter than ``time``, gives NULL.
     A response stored twice yields its readings twice; nothing is range
     checked here.
     """
     ok = responses.filter(F.col("http_status") == 200)
     records = explode_records(ok, "body", HOURLY_FIELDS, "hourly", parallel_arrays=True,
-                              index_field="time", keep=("response_id", "station_code"))
+                              index_field="time", keep=keep)
     return records.select(
-        "response_id", "station_code",
+        *keep,
         F.try_to_timestamp("time", F.lit(HOUR_FORMAT)).alias("reading_time"),
         *READING_FIELDS)

@@ -8,7 +8,9 @@ new top three of a window is the top three of its previous top three
 together with the changed totals: a song that is neither cannot overtake
 them.  Each batch therefore reads only the last ranking of the windows it
 touched, merges the changed totals, ranks, and writes these windows to a folder
-of its own; a window's ranking is the one from its newest batch.
+of its own; a window's ranking is the one from its newest batch.  Every
+``WHOLE_EVERY`` batches the whole board is written down, so no batch reads more
+than that many folders, however long the stream has been running.
 
 Merging totals is idempotent, so a batch retried after a failure leaves
 the same table, and a query stopped and restarted from its checkpoint ends
@@ -19,17 +21,20 @@ RocksDB state store provider keeps on disk at scale.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.plays import rank_top_songs
-from sluice.session import is_directory
+from sluice.session import folder_names
 from sluice.streaming.feeds import skip_empty
 
 BOARD_COLUMNS = ["window_start", "window_end", "region", "song_id", "count", "rn"]
 BOARD_SCHEMA = ("window_start timestamp, window_end timestamp, region string, song_id string, "
                 "count bigint, rn int")
+WHOLE_EVERY = 20
 KEY_COLUMNS = ["window_start", "window_end", "region", "song_id"]
 
 
@@ -47,6 +52,7 @@ class TrendingLeaderboard:
 
     def __init__(self, path: str, n: int = 3, duration: str = "5 minutes"):
         self.board_path = f"{path}/leaderboard"
+        self.whole_path = f"{path}/leaderboard-whole"
         self.n = n
         self.duration = duration
 
@@ -65,14 +71,26 @@ class TrendingLeaderboard:
             candidates = candidates.unionByName(earlier.join(touched, same, "left_semi").select(*KEY_COLUMNS, "count"))
         totals = candidates.groupBy(*KEY_COLUMNS).agg(F.max("count").alias("count"))
         rank_top_songs(totals, self.n).write.mode("overwrite").parquet(f"{self.board_path}/batch_id={batch_id}")
+        spark = changed.sparkSession
+        if len(self.folders(spark, batch_id + 1)) > WHOLE_EVERY:
+            self.newest(spark, batch_id + 1).write.mode("overwrite").parquet(f"{self.whole_path}/batch_id={batch_id}")
+
+    def folders(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        """The last whole board (before the given batch) and what later batches changed."""
+        def batches(path: str) -> list[int]:
+            found = [int(name.removeprefix("batch_id=")) for name in folder_names(spark, path) if name.startswith("batch_id=")]
+            return sorted(b for b in found if before is None or b < before)
+        whole = batches(self.whole_path)[-1:]
+        later = [b for b in batches(self.board_path) if not whole or b > whole[0]]
+        return [f"{self.whole_path}/batch_id={b}" for b in whole] + [f"{self.board_path}/batch_id={b}" for b in later]
 
     def newest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """Each window's ranking from the last batch (before the given one) that changed it."""
-        if not is_directory(spark, self.board_path):
+        folders = self.folders(spark, before)
+        if not folders:
             return None
-        board = spark.read.schema(BOARD_SCHEMA + ", batch_id bigint").parquet(self.board_path)
-        if before is not None:
-            board = board.where(F.col("batch_id") < before)
+        boards = [spark.read.schema(BOARD_SCHEMA).parquet(f).withColumn("batch_id", F.lit(int(f.rpartition("=")[2]))) for f in folders]
+        board = reduce(DataFrame.union, boards)
         last = F.max("batch_id").over(Window.partitionBy("window_start", "region"))
         return board.withColumn("last", last).where("batch_id = last").select(*BOARD_COLUMNS)
 
