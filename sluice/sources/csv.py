@@ -20,15 +20,16 @@ ROWS_PER_FILE = 1_000_000
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str, timestamp_format: str | None = None,
-                   null_value: str | None = None) -> DataFrame:
+                   null_value: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header and a DDL schema, e.g. ``"a int, b string"``.
 
     Text keeps its line breaks, and an empty text (written ``""``) stays apart
     from NULL (nothing between the commas).  A file is read by one task, so
-    ``write_csv`` bounds the rows of each.
+    ``write_csv`` bounds the rows of each.  Without ``multi_line``, text must not
+    hold line breaks, and large files are split among tasks.
     """
     reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-              .option("multiLine", "true").option("emptyValue", EMPTY))
+              .option("multiLine", str(multi_line).lower()).option("emptyValue", EMPTY))
     if timestamp_format:
         reader = reader.option("timestampFormat", timestamp_format)
     if null_value is not None:

@@ -60,3 +60,15 @@ def test_json_records_in_both_shapes(spark, tmp_path):
     (tmp_path / "two.json").write_text('{\n "data": {"rows": [{"t": "y", "v": 3}]}\n}\n')
     files = read_json_records(spark, str(tmp_path), fields, "data.rows")
     assert sorted(tuple(r) for r in files.collect()) == [("x", 2.5), ("y", 3.0)]
+
+
+def test_large_files_can_be_split(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n" + "".join(f"{k},word {k}\n" for k in range(60_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        whole, split = (read_typed_csv(spark, str(tmp_path), "a int, b string", multi_line=m) for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.count() == 60_000 and split.exceptAll(whole).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -228,3 +228,14 @@ def test_leaderboard_survives_a_batch_that_died_while_writing(spark, tmp_path):
     board.merge(totals(("c", 5)), 1)
     got = [(r.rn, r.song_id, r["count"]) for r in board.table(spark).orderBy("rn").collect()]
     assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 2)]
+
+
+def test_a_batch_reads_a_bounded_number_of_folders(spark, tmp_path):
+    """45 batches in a row; totals grow, so the last one of each song counts."""
+    board = TrendingLeaderboard(str(tmp_path))
+    start = dt.datetime(2026, 3, 2)
+    for batch in range(45):
+        rows = [(start, start + dt.timedelta(minutes=5), "EU", f"s{batch % 6}", batch + 1)]
+        board.merge(spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, region string, song_id string, count long"), batch)
+        assert len(board.folders(spark, batch)) <= 21
+    assert [(r.song_id, r["count"], r.rn) for r in board.table(spark).orderBy("rn").collect()] == [("s2", 45, 1), ("s1", 44, 2), ("s0", 43, 3)]
