@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts were split before pairs were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEW_LINE = 10
+LONG_GAP = re.compile(r"\s{1000,}")
 
 
 @lru_cache(maxsize=2)
@@ -38,6 +40,21 @@ def encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Tokens of a text.  Long white space is encoded apart from the rest, where the split would part them anyway.
+
+    The split pattern keeps a note of each character of white space it has passed, and gives up on a million of them.
+    """
+    tokens, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        # the last character goes with the word that follows, if one does
+        end = gap.end() - (gap.end() < len(text))
+        tokens += [encoding.encode_to_numpy(text[at:gap.start()], disallowed_special=()),
+                   np.array(encoding._core_bpe.encode_single_piece(text[gap.start():end].encode()), np.uint32)]
+        at = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def section_counts(text: str, ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First byte, length in bytes, tokens and boundary-crossing tokens of each line of a text."""
     encoding, lengths = encoder(ranks)
@@ -45,7 +62,7 @@ def section_counts(text: str, ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.
     starts = np.concatenate(([0], np.flatnonzero(data == NEW_LINE) + 1))
     starts = starts[:-1] if len(starts) > 1 and starts[-1] == len(data) else starts
     ends = np.append(starts[1:], len(data))
-    token_ends = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+    token_ends = np.cumsum(lengths[encode(encoding, text)])
     token_starts = np.concatenate(([0], token_ends[:-1])) if len(token_ends) else token_ends
     section = np.searchsorted(starts, token_starts, "right") - 1
     crossing = token_ends > ends[section]

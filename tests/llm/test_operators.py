@@ -1,6 +1,7 @@
 """Each operator against a plain version, over small invented texts with nulls, empties, ties and repeats."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 
@@ -282,3 +283,28 @@ def test_empty_table(docs, run):
 def test_digest_of_kept_text(docs):
     kept = substrings.drop_repeated_runs(docs).where("doc_id = 0").select("kept_text", F.sha2("kept_text", 256)).first()
     assert kept[1] == hashlib.sha256(kept[0].encode()).hexdigest()
+
+
+def test_long_white_space_is_encoded_like_any_other():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY), "rb") as file:
+        encoding, lengths = tokens.encoder(file.read())
+    for text in ("a" + " " * 3000 + "b  c", " " * 1500, "x\n" * 3 + "\n" * 2000 + "\t y" + " " * 1200, "no gap"):
+        assert tokens.encode(encoding, text).tolist() == encoding.encode(text, disallowed_special=())
+    assert lengths[tokens.encode(encoding, "a" + " " * 2_000_000 + "b")].sum() == 2_000_002
+
+
+def test_shards_stay_even_when_an_id_is_far_from_all_others(spark):
+    rows = [(i, f"text {i} " * 5, "en", "s") for i in [*range(2000), 10**15]]
+    made = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=8)
+    sizes = [r.size for r in made.groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_small_sources_reach_their_targets(spark):
+    """Ten sources of 50 documents, a few of them very long."""
+    draw = random.Random(9)
+    rows = [(50 * s + i, "w " * (draw.randint(1, 60) if i % 16 else 900), f"s{s}") for s in range(10) for i in range(50)]
+    made = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), word_count(F.col("text")))
+    found = made.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("target").alias("target")).collect()
+    assert len(found) == 10 and all(abs(r.taken - r.target) < 0.03 * r.target for r in found)
+    assert made.count() == 500 and made.agg(F.max("copies")).first()[0] <= 2
