@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.tables import stored
+from sluice.llm.tables import even_position, stored
 from sluice.tables import read_table
 
 BINS = 4096
@@ -78,9 +78,10 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     points = slim.groupBy("key", "piece").agg(
         F.sum("size").cast("double").alias("weight"), F.min("size").alias("size"), F.min("doc_id").alias("id"),
         F.min("source").alias("source"), F.min("lang").alias("lang"))
+    points = stored(points, "groups")
     category = lambda c: F.floor(F.col(c) / (1 << 24)) + apart
     points = stored(points.select("key", "piece", "weight", F.array(
-        F.coalesce(F.col("id"), F.lit(0)) + apart, F.log2(F.col("size") + apart), category("source"), category("lang")).alias("places")),
+        even_position(points, "id") + apart, F.log2(F.col("size") + apart), category("source"), category("lang")).alias("places")),
         "points")
     names = range(4)
     spans = points.agg(*[(F.max(F.get("places", F.lit(i))) - F.min(F.get("places", F.lit(i)))).alias(f"d{i}") for i in names]).first()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.session import new_work_path
@@ -18,6 +18,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def even_position(df: DataFrame, column: str, parts: int = 1000) -> Column:
+    """Where a number lies among those of a column, from 0 to ``parts`` at most; null counts as the lowest.
+
+    Quantiles are evenly spaced, so a few numbers far from all others take up no more room than the rest.
+    """
+    edges = sorted(set(df.agg(F.percentile_approx(column, [k / parts for k in range(parts + 1)], 10 * parts)).first()[0] or []))
+    if len(edges) < 2:
+        return F.lit(0.0)
+    known = F.array(*map(F.lit, edges))
+    part = F.least(F.greatest(F.size(F.filter(known, lambda e: e <= F.col(column))) - 1, F.lit(0)), F.lit(len(edges) - 2))
+    low, high = F.get(known, part), F.get(known, part + 1)
+    return F.coalesce(part + F.least(F.greatest((F.col(column) - low) / (high - low), F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``edges`` (two columns of numbers, a and b).
 
