@@ -26,6 +26,8 @@ TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 #: Narrow ranges of the rank in each source.
 RANGES = 4096
+#: Documents of a source that may fill what is missing after the draw, which is less than one document.
+FILLERS = 1000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: float, most_copies: float) -> DataFrame:
@@ -49,6 +51,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: floa
             .select("source", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), "limit")).alias("target")))
 
 
+def fill_gaps(chosen: DataFrame) -> DataFrame:
+    """Where the next document was too large for what its source still lacks, give the extra copy to later ones that fit."""
+    chosen = stored(chosen, "drawn")
+    gaps = chosen.groupBy("source").agg((F.max("wanted") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("gap"))
+    fitting = (chosen.join(gaps.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+               .where(~F.col("extra") & (F.col("odds") > 0) & F.col("size").between(1, F.col("gap"))))
+    in_turn = Window.partitionBy("name").orderBy(F.xxhash64("row"), "row")
+    fitting = fitting.select("name", "row", "size", "gap", F.row_number().over(in_turn).alias("turn")).where(F.col("turn") <= FILLERS)
+    so_far = F.sum("size").over(Window.partitionBy("name").orderBy("turn"))
+    added = fitting.withColumn("so_far", so_far).where("so_far <= gap").select("row", F.lit(True).alias("added")).distinct()
+    return chosen.join(added, "row", "left").withColumn("extra", F.col("extra") | F.coalesce("added", F.lit(False))).drop("added")
+
+
 def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
                 most_copies: float = MOST_COPIES, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source") -> DataFrame:
@@ -57,11 +72,11 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHT
     ``size`` measures a document.  The mix has ``total_share`` times the size
     of all documents.  Returns one row per input row: ``row`` (a hash of id and
     text), the id, ``size``, ``source``, ``source_size``, ``target`` (of its
-    source) and ``copies``.  The copies of a source add up to its target, give
-    or take half of one document.
+    source) and ``copies``.  The copies of a source add up to its target, short
+    by less than one of its documents.
 
     A null source is a source of its own.  A null text counts as its ``size``
-    says.  Equal rows are drawn independently.
+    says.  Equal rows share one draw.
     """
     slim = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
                        F.col(source_column).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
@@ -85,10 +100,13 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHT
     inside = (F.col("before") < F.col("wanted")) & (F.col("before") + F.col("range_size") > F.col("wanted"))
     in_order = Window.partitionBy("source", "range").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, -1)
     edge = ranked.where(inside).withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(in_order), F.lit(0)))
-    extra = F.col("before") + F.col("size") / 2 <= F.col("wanted")
+    extra = F.col("before") + F.col("size") <= F.col("wanted")
     clear = ranked.where(~inside).withColumn("extra", F.col("before") + F.col("range_size") <= F.col("wanted"))
     chosen = clear.unionByName(edge.withColumn("extra", extra))
-    copies = (F.col("certain") + (F.col("extra") & (F.col("odds") > 0)).cast("int")).cast("long")
+    chosen = stored(fill_gaps(chosen.select(
+        "row", "id", "size", "source", "source_size", "target", "wanted", "certain", "odds",
+        (F.col("extra") & (F.col("odds") > 0)).alias("extra"))), "chosen")
+    copies = (F.col("certain") + F.col("extra").cast("int")).cast("long")
     return chosen.select("row", F.col("id").alias(id_column), "size", F.col("source").alias(source_column), "source_size",
                          "target", copies.alias("copies"))
 
