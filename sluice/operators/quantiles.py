@@ -27,7 +27,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import is_floating, nan_to_null
@@ -213,8 +213,6 @@ def grouped_exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs
     its bucket.  A hot group is spread like any other rows, and each round's
     state is checkpointed so the lineage stays short.
     """
-    from pyspark.sql import Window
-
     by = list(by)
     shared_dir(df.sparkSession)  # rounds are checkpointed to the shared folder
     vals = df.select(*by, numeric_values(df, column).alias("x")).filter(F.col("x").isNotNull())
@@ -278,3 +276,20 @@ def grouped_exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probs
         a, b = F.col("v")[2 * j], F.col("v")[2 * j + 1]
         quantiles.append(F.when(frac == 0, a).otherwise(a + frac * (b - a)))
     return found.select(*by, F.array(*quantiles).alias("quantiles"))
+
+
+def grouped_medians(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Exact median of ``column`` for each group of ``by`` (NULL and NaN skipped), in one pass.
+
+    Suits groups whose values repeat, such as prices: each distinct value is
+    counted first, and only these counts are put in order, on disk if need be.
+    Groups without values have no row.
+    """
+    counts = (df.select(*by, numeric_values(df, column).alias("x")).filter(F.col("x").isNotNull())
+              .groupBy(*by, "x").agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy(*by)
+    upto = F.sum("n").over(group.orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("upto", upto).withColumn("total", F.sum("n").over(group))
+    # the values around the middle: one row, or two whose mean is the median
+    middle = (2 * F.col("upto") >= F.col("total")) & (2 * (F.col("upto") - F.col("n")) <= F.col("total"))
+    return placed.filter(middle).groupBy(*by).agg(F.avg("x").alias("median"))

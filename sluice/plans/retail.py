@@ -22,6 +22,7 @@ from sluice.operators.profiling import approx_quartiles, describe_numeric, descr
 from sluice.operators.ranking import top_n, top_n_per_group
 from sluice.session import new_work_path, use_utc
 from sluice.sources.csv import inferred_types, read_inferred_csv, read_typed_csv, write_csv
+from sluice.sources.deliveries import DeliveredTable
 from sluice.tables import INVOICE_LINES, read_table
 
 # The classic eight-column invoice schema of the retail exports.
@@ -501,3 +502,26 @@ SELECT country, year, month, invoices, cancelled_invoices,
        CASE WHEN quantity_sold <> 0 THEN quantity_cancelled / quantity_sold END
          AS quantity_cancellation_rate
 FROM c"""
+
+
+# ----------------------------------------------------------------- deliveries
+def merge_monthly(table: DataFrame, path: str) -> DataFrame:
+    """Apply the lines month by month to the invoice table in ``path``; an invoice that comes again replaces its old lines."""
+    merged = DeliveredTable(table.sparkSession, path, "invoice_no", F.date_format("invoice_date", "yyyy-MM"))
+    months = table.select(F.trunc("invoice_date", "month").alias("month")).distinct().orderBy("month").collect()
+    for (month,) in months:
+        start = F.lit(month)
+        merged.apply(table.filter((F.col("invoice_date") >= start.cast("timestamp"))
+                                  & (F.col("invoice_date") < F.add_months(start, 1).cast("timestamp"))))
+    return merged.read(table.schema)
+
+
+def invoice_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice table after all monthly deliveries, each invoice as it was delivered last."""
+    return merge_monthly(lines(spark, data_dir), new_work_path(spark, "invoices"))
+
+
+INVOICE_MONTHLY_MERGE_SQL = """
+SELECT * FROM invoice_lines
+QUALIFY date_trunc('month', invoice_date AT TIME ZONE 'UTC')
+        = max(date_trunc('month', invoice_date AT TIME ZONE 'UTC')) OVER (PARTITION BY invoice_no)"""

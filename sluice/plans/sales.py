@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import nan_to_null
@@ -23,6 +23,9 @@ from sluice.tables import SHOP_DAILY, read_table
 
 HISTOGRAM_BINS = 20
 FORECAST_DAYS = 28
+COMPARISON_DAYS = 28
+LEAST_COMPARISONS = 14
+ALERT_SPREADS = 8
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +159,37 @@ def run_sales_forecast(sales: DataFrame, forecast_path: str, days: int = FORECAS
 def shop_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the latest four weeks from the days before them, beside the actual sales."""
     return run_sales_forecast(daily_sales(spark, data_dir), new_work_path(spark, "sales-forecast"))
+
+
+def median_of(values: Column) -> Column:
+    """Median of an array of numbers, the mean of the middle two for an even number."""
+    ordered, n = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+
+def unusual_days(days: DataFrame, spreads: float = ALERT_SPREADS) -> DataFrame:
+    """Days whose sales differ from the median of the four weeks before by more than ``spreads`` median deviations.
+
+    ``days`` has one row per shop and day.  Medians are hardly moved by single
+    unusual days, so these needn't be taken out of the comparison.
+    """
+    weeks_before = (Window.partitionBy("shop_id").orderBy(F.unix_date("sale_date")).rangeBetween(-COMPARISON_DAYS, -1))
+    usual = F.col("usual_sales")
+    return (days.filter(F.col("sales").isNotNull()).withColumn("before", F.collect_list("sales").over(weeks_before))
+            .filter(F.size("before") >= LEAST_COMPARISONS).withColumn("usual_sales", median_of(F.col("before")))
+            .withColumn("spread", median_of(F.transform("before", lambda x: F.abs(x - usual))))
+            .filter(F.abs(F.col("sales") - usual) > spreads * F.col("spread"))
+            .select("shop_id", "sale_date", "sales", "usual_sales", "spread"))
+
+
+def shop_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a shop sold far more or less than in its own previous four weeks."""
+    return unusual_days(shop_days(daily_sales(spark, data_dir)))
+
+
+SHOP_SALES_ALERTS_SQL = """
+WITH d AS (SELECT shop_id, sale_date, avg(sales) AS sales FROM shop_daily WHERE NOT isnan(sales) GROUP BY 1, 2),
+c AS (SELECT a.*, b.sales AS before, median(b.sales) OVER (PARTITION BY a.shop_id, a.sale_date) AS usual_sales
+      FROM d a JOIN d b ON a.shop_id = b.shop_id AND a.sale_date - b.sale_date BETWEEN 1 AND 28)
+SELECT shop_id, sale_date, sales, usual_sales, median(abs(before - usual_sales)) AS spread
+FROM c GROUP BY 1, 2, 3, 4 HAVING count(*) >= 14 AND abs(sales - usual_sales) > 8 * spread"""

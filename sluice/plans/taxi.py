@@ -8,10 +8,13 @@ one grouped count; nothing is filtered.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import quality as q
+from sluice.operators.drift import column_drift
 from sluice.operators.profiling import histogram
 from sluice.plans.sales import histogram_sql
 from sluice.session import new_work_path, use_utc
@@ -45,6 +48,10 @@ TRIP_RULES = {
 SUITE = (PASSENGERS, COMPLETE_ROWS, UNIQUE_TRIP, TOTAL_AT_LEAST_FARE, HAS_ROWS, ORDERED_COLUMNS,
          FARE_QUARTILES)
 
+# The week whose trips later ones are compared with, and what is compared.
+TRUSTED_WEEK = (dt.date(2026, 1, 1), dt.date(2026, 1, 7))
+DRIFT_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount")
+
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TAXI_TRIPS)
@@ -187,3 +194,28 @@ SELECT * FROM (SELECT *, list_filter([
     CASE WHEN total_amount < fare_amount AND NOT isnan(fare_amount) AND NOT isnan(total_amount) THEN 'total_amount' END
   ], lambda r: r IS NOT NULL) AS failed_rules FROM taxi_trips)
 WHERE len(failed_rules) > 0"""
+
+
+def taxi_trips_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's trips have moved away from those of a trusted week, column by column."""
+    use_utc(spark)
+    day = F.to_date("pickup_ts")
+    return (column_drift(trips(spark, data_dir), day, day.between(*map(F.lit, TRUSTED_WEEK)), DRIFT_COLUMNS)
+            .withColumnRenamed("period", "pickup_date"))
+
+
+TAXI_TRIPS_DRIFT_SQL = f"""
+WITH t AS (SELECT CAST(pickup_ts AT TIME ZONE 'UTC' AS DATE) AS d, unnest([{", ".join(f"'{c}'" for c in DRIFT_COLUMNS)}]) AS c,
+                  unnest([{", ".join(f"CAST({c} AS DOUBLE)" for c in DRIFT_COLUMNS)}]) AS v FROM taxi_trips),
+p AS (SELECT CASE WHEN d NOT BETWEEN '{TRUSTED_WEEK[0]}' AND '{TRUSTED_WEEK[1]}' THEN d END AS d, c, CASE WHEN NOT isnan(v) THEN v END AS x
+      FROM t),
+k AS (SELECT d, c, count(x) AS value_count, count(*) - count(x) AS missing_count FROM p GROUP BY 1, 2),
+n AS (SELECT d, c, x, count(*) AS n FROM p WHERE x IS NOT NULL GROUP BY 1, 2, 3),
+g AS (SELECT k.d, k.c, v.x, k.value_count, coalesce(n.n, 0) AS n FROM k JOIN (SELECT DISTINCT c, x FROM n) v USING (c)
+      LEFT JOIN n ON n.c = k.c AND n.x = v.x AND n.d IS NOT DISTINCT FROM k.d WHERE value_count > 0),
+s AS (SELECT d, c, x, value_count, sum(n) OVER (PARTITION BY d, c ORDER BY x) / value_count AS share FROM g),
+f AS (SELECT s.d, s.c, max(abs(s.share - b.share)) AS distance, any_value(b.value_count) AS m
+      FROM s JOIN s b ON b.c = s.c AND b.x = s.x AND b.d IS NULL WHERE s.d IS NOT NULL GROUP BY 1, 2)
+SELECT k.d AS pickup_date, k.c AS column_name, value_count, missing_count, distance,
+       distance > 1.95 * sqrt(1 / value_count + 1 / m) AS drifted
+FROM k LEFT JOIN f ON f.d = k.d AND f.c = k.c WHERE k.d IS NOT NULL"""
