@@ -163,8 +163,9 @@ def shop_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_of(values: Column) -> Column:
     """Median of an array of numbers, the mean of the middle two for an even number."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    n = F.size(values)
+    middle = F.slice(F.sort_array(values), F.floor((n + 1) / 2).cast("int"), 2 - n % 2)
+    return F.aggregate(middle, F.lit(0.0), lambda total, x: total + x) / (2 - n % 2)
 
 
 def unusual_days(days: DataFrame, spreads: float = ALERT_SPREADS) -> DataFrame:
@@ -173,13 +174,13 @@ def unusual_days(days: DataFrame, spreads: float = ALERT_SPREADS) -> DataFrame:
     ``days`` has one row per shop and day.  Medians are hardly moved by single
     unusual days, so these needn't be taken out of the comparison.
     """
-    weeks_before = (Window.partitionBy("shop_id").orderBy(F.unix_date("sale_date")).rangeBetween(-COMPARISON_DAYS, -1))
-    usual = F.col("usual_sales")
+    weeks_before = Window.partitionBy("shop_id").orderBy(F.unix_date("sale_date")).rangeBetween(-COMPARISON_DAYS, -1)
+    # as an element of an array, the median is worked out once and not again for each day compared with it
+    judged = F.transform(F.array(median_of(F.col("before"))), lambda usual: F.struct(
+        usual.alias("usual_sales"), median_of(F.transform("before", lambda x: F.abs(x - usual))).alias("spread")))
     return (days.filter(F.col("sales").isNotNull()).withColumn("before", F.collect_list("sales").over(weeks_before))
-            .filter(F.size("before") >= LEAST_COMPARISONS).withColumn("usual_sales", median_of(F.col("before")))
-            .withColumn("spread", median_of(F.transform("before", lambda x: F.abs(x - usual))))
-            .filter(F.abs(F.col("sales") - usual) > spreads * F.col("spread"))
-            .select("shop_id", "sale_date", "sales", "usual_sales", "spread"))
+            .filter(F.size("before") >= LEAST_COMPARISONS).select("shop_id", "sale_date", "sales", F.inline(judged))
+            .filter(F.abs(F.col("sales") - F.col("usual_sales")) > spreads * F.col("spread")))
 
 
 def shop_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class DeliveredTable:
         Only parts that hold a delivered key, or receive rows, are written anew.
         """
         current, schema = self.parts(), delivery.schema
-        keys = delivery.select(F.col(self.key).alias("__key")).distinct()
+        keys = delivery.select(F.col(self.key).alias("__key"))
         same = F.col(self.key).eqNullSafe(F.col("__key"))
         held = self._read(current, schema).join(keys, same, "left_semi").select(self.part.alias("part"))
         changed = {row.part for row in held.union(delivery.select(self.part)).distinct().collect()}
