@@ -1,13 +1,13 @@
 """Document fingerprints whose likeness is the documents' weighted Jaccard similarity.
 
 Consistent weighted sampling over word n-grams, weighted by how often a text
-holds them.  For every sample, each n-gram draws its own random numbers from a
-hash: a step r from a gamma distribution, where its weight falls between two
-steps, and a value from an exponential one.  The n-gram with the smallest
-value * exp(-r * t) is sampled together with its step number t.  Two texts
-sample the same with a probability equal to their generalised Jaccard
-similarity.  A weight of one has t = 0, and as the order of the values is all
-that counts, the hash itself serves as the value there.
+holds them.  Every unit of weight, which is one occurrence of an n-gram, throws
+darts at the samples, one in each round; n-gram, occurrence and round alone
+decide which sample a dart hits and how near its middle.  A sample keeps the
+nearest dart of its earliest round.  Two texts keep the same one with a
+probability equal to their generalised Jaccard similarity.  Long texts hit all
+samples within a few rounds, so the work grows with a text's length only, not
+with its length times the number of samples.
 """
 
 from __future__ import annotations
@@ -21,87 +21,66 @@ from sluice.tables import read_table
 
 #: With so many samples, the standard error of a likeness is 0.045 at most.
 SAMPLES, SIZE = 128, 5
-FIELD = 31
-#: The upper 37 of a sample's 63 bits are its value, the others tell n-gram and step.
-TAG, VALUES = 1 << 26, 1 << 37
+#: Darts that a text throws at least.  A sample is missed by all of them once in a million times;
+#: it is then left out, and likeness takes it for different.
+DARTS = 14 * SAMPLES
+#: The bits of a dart, from the highest: 7 for the sample it hits, 11 for its round, 45 for its distance.
+SAMPLE_BIT, ROUND_BIT = 56, 45
+#: The bits of a distance that tell a dart in a fingerprint.
+TAG_BITS = 24
 #: Documents whose order is worked out together, and parts of the id range that are divided separately.
-STRETCH, PARTS = 2000, 1000
+STRETCH, PARTS = 250, 1000
 
 
-def uniform(bits: Column, field: int) -> Column:
-    """A number between 0 and 1 from the given field of a 64-bit hash."""
-    return (F.shiftrightunsigned(bits, field * FIELD).bitwiseAND((1 << FIELD) - 1) + F.lit(0.5)) / float(1 << FIELD)
+def ordered_grams(words: Column, size: int = SIZE) -> Column:
+    """Hashes of all word n-grams of a text, sorted; a text of fewer words has its whole word sequence as its one n-gram."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
+    return F.sort_array(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])))
 
 
-def let(value: Column, use) -> Column:
-    """``use(value)`` with the value worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def units_of_weight(ordered: Column, ends: Column) -> Column:
+    """A hash for each occurrence of each n-gram, given where the runs of equal ones end."""
+    return F.flatten(F.transform(ends, lambda end, i: F.transform(
+        F.sequence(F.lit(1), end - F.coalesce(F.get(ends, i - 1), F.lit(0))), lambda k: F.xxhash64(F.get(ordered, end - 1), k))))
 
 
-def sample(gram: Column, number: Column) -> Column:
-    """Draw of an n-gram that occurs once: the smallest wins, and its last bits tell the n-gram."""
-    return F.shiftrightunsigned(F.xxhash64(gram, number), 1)
-
-
-def repeated_samples(gram: Column, weight: Column) -> Column:
-    """Draws of an n-gram that occurs more than once, in all samples; the last bits tell n-gram and step."""
-    def draw(number: Column) -> Column:
-        bits, other = sample(gram, number), F.xxhash64(gram, number + SAMPLES)
-        value = -F.log1p(-(F.shiftrightunsigned(bits, 26) + F.lit(0.5)) / float(VALUES))
-        # value and rest are the parts of a gamma variable, so their proportion is uniform
-        first, rest = -F.ln(uniform(other, 0)), -F.ln(uniform(other, 1))
-        drawn = F.struct(value.alias("value"), first.alias("first"), (first + F.log1p(rest / value)).alias("r"))
-        return let(drawn, lambda x: let(F.floor((F.ln(weight) + x["first"]) / x["r"]), lambda step: F.when(step == 0, bits).otherwise(
-            F.floor(-F.expm1(-x["value"] * F.exp(-x["r"] * step)) * float(VALUES)).cast("long") * TAG
-            + F.xxhash64(bits, step).bitwiseAND(TAG - 1))))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), draw)
-
-
-def weighted_grams(text: Column, size: int = SIZE) -> Column:
-    """Hashes of the distinct word n-grams of a text and how often each occurs.
-
-    A text of fewer words has its whole word sequence as its one n-gram.
-    """
-    words = F.transform(F.filter(F.split(text, f"[{SEPARATORS}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-
-    def grams(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-        return F.array_sort(F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])))
-
-    def ends(ordered: Column) -> Column:
-        return F.filter(F.sequence(F.lit(1), F.size(ordered)),
-                        lambda i: (i == F.size(ordered)) | (F.get(ordered, i) != F.get(ordered, i - 1)))
-
-    def counted(ordered: Column) -> Column:
-        return let(ends(ordered), lambda ends: F.transform(ends, lambda end, i: F.struct(
-            F.get(ordered, end - 1).alias("gram"), (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).alias("n"))))
-
-    return let(words, lambda w: F.when(F.size(w) > 0, let(grams(w), counted)))
+def thrown_darts(units: Column) -> Column:
+    """The darts that units of weight throw, ordered by sample, round and distance."""
+    distance = (1 << ROUND_BIT) - 1
+    rounds = F.sequence(F.lit(0), F.ceil(F.lit(DARTS) / F.size(units)).cast("int") - 1)
+    return F.sort_array(F.flatten(F.transform(rounds, lambda r: F.transform(
+        units, lambda unit: F.shiftrightunsigned(F.xxhash64(unit, r), 1).bitwiseAND((127 << SAMPLE_BIT) + distance)
+        .bitwiseOR(F.shiftleft(r.cast("long"), ROUND_BIT))))))
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
-    """Fingerprint the text of each row, which ``keys`` tell from all others.
+    """Fingerprint the text of each row.
 
-    Returns the keys and ``samples``, an array of numbers that tell n-gram and step; texts without words have an empty one.
+    Returns the columns ``keys`` and ``samples``, an array of numbers that tell sample and dart; texts without words have an empty one.
     """
-    rows = texts.select(*keys, F.explode_outer(weighted_grams(F.coalesce(F.col(text_column), F.lit("")))).alias("one"))
-    gram, n = F.col("one.gram"), F.col("one.n").cast("double")
-    rows = rows.select(*keys, gram.alias("gram"), F.when(n > 1, repeated_samples(gram, n)).alias("repeated"))
-    least = [F.min(F.when(F.col("repeated").isNotNull(), F.get("repeated", F.lit(k)))
-                   .when(F.col("gram").isNotNull(), sample(F.col("gram"), F.lit(k)))).alias(f"s{k}") for k in range(SAMPLES)]
-    tags = [F.col(f"s{k}").bitwiseAND(TAG - 1).cast("int") for k in range(SAMPLES)]
-    return rows.groupBy(*keys).agg(*least).select(*keys, F.array_compact(F.array(*tags)).alias("samples"))
+    words, grams, ends, units, darts = (F.col(f"__{name}") for name in ("words", "grams", "ends", "units", "darts"))
+    # one step after the other, as each uses the result of the one before several times
+    rows = texts.select(*keys, F.transform(F.filter(F.split(F.coalesce(F.col(text_column), F.lit("")), f"[{SEPARATORS}]+"),
+                                                    lambda w: w != ""), lambda w: F.xxhash64(w)).alias("__words"))
+    rows = rows.select(*keys, F.when(F.size(words) > 0, ordered_grams(words)).alias("__grams"))
+    rows = rows.select(*keys, "__grams", F.filter(F.sequence(F.lit(1), F.size(grams)), lambda i: (i == F.size(grams)) | (
+        F.get(grams, i) != F.get(grams, i - 1))).alias("__ends"))
+    rows = rows.select(*keys, units_of_weight(grams, ends).alias("__units"))
+    rows = rows.select(*keys, thrown_darts(units).alias("__darts"))
+    first = F.filter(darts, lambda dart, i: (i == 0) | (dart.bitwiseXOR(F.get(darts, i - 1)) >= 1 << SAMPLE_BIT))
+    samples = F.transform(first, lambda dart: F.shiftright(dart, SAMPLE_BIT - TAG_BITS).bitwiseAND(127 << TAG_BITS)
+                          .bitwiseOR(dart.bitwiseAND((1 << TAG_BITS) - 1)).cast("int"))
+    return rows.select(*keys, F.coalesce(samples, F.array().cast("array<int>")).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples; two texts without words are alike."""
-    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda x: x)) / float(SAMPLES)
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(F.coalesce(same, F.lit(0.0)))
+    most = F.greatest(F.size(a), F.size(b))
+    return F.when(most == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / most)
 
 
 def printed(samples: Column) -> Column:
-    return F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 7, "0")), "")
+    return F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 8, "0")), "")
 
 
 def stretches(docs: DataFrame) -> Column:

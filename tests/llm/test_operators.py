@@ -124,6 +124,13 @@ def test_likeness_is_close_to_weighted_jaccard(spark):
     assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.06
 
 
+def test_fingerprinting_grows_with_the_text_alone(spark):
+    """A long text throws one dart per n-gram, not one for each sample; a short one as many as the samples need."""
+    texts = spark.createDataFrame([(n, list(range(n))) for n in (1, 400, 5000)], "n int, units array<long>")
+    thrown = dict(texts.select("n", F.size(fingerprints.thrown_darts(F.col("units")))).collect())
+    assert thrown == {1: fingerprints.DARTS, 400: 2000, 5000: 5000}
+
+
 def test_edited_documents_and_their_neighbours(spark):
     """Ids are far apart, so that most stretches of them hold few documents or none."""
     draw = random.Random(8)
