@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from sluice.functions.parsing import epoch_seconds_to_timestamp, json_object
+from sluice.functions.parsing import epoch_seconds_to_timestamp, json_object, worked_out
 
 DECODED_COLUMNS = ("kafka_partition", "msg_offset", "song_id", "event_seconds",
                    "region", "action", "event_time")
@@ -26,11 +26,8 @@ NUMBER = ("BIGINT", "DECIMAL", "DOUBLE")
 SONG_NUMBER_PATTERN = r'"song_id"\s*:\s*(-?\d[-+.\deE]*)'
 
 
-def decode_payload(value: Column | str) -> Column:
-    """Message bytes (UTF-8) parsed into the play-event struct."""
-    c = F.col(value) if isinstance(value, str) else value
-    text = c.cast("string")
-    event = json_object(text, EVENT_FIELDS)
+def event_fields(event: Column, text: Column) -> Column:
+    """The play-event struct of a message, given its parsed JSON object and its text."""
 
     def field(name: str, target: str, *json_types: str) -> Column:
         """The field if it has one of the JSON types, else NULL."""
@@ -51,7 +48,9 @@ def decode_play_messages(messages: DataFrame, value_col: str = "msg_value",
     Output: the ``keep`` columns, song_id, event_seconds, region, action and
     event_time.  Malformed messages stay as rows with missing fields.
     """
-    parsed = messages.select(*keep, decode_payload(value_col).alias("__event"))
+    text = F.col(value_col).cast("string")
+    parsed = messages.select(*keep, text.alias("__text"), worked_out(json_object(text, EVENT_FIELDS)).alias("__json"))
+    parsed = parsed.select(*keep, worked_out(event_fields(F.col("__json"), F.col("__text"))).alias("__event"))
     return parsed.select(
         *keep,
         F.col("__event.song_id").alias("song_id"),

@@ -83,4 +83,10 @@ def json_object(text: Column | str, fields: StructType) -> Column:
     # As the first of two array elements, the text is checked to its end: a second
     # object, a missing bracket or one too many changes the length of the array.
     elements = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), ArrayType(fields), {"allowSingleQuotes": "false"})
-    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
+    # a filter hands the elements on, so that the text is parsed once
+    return F.get(F.get(F.filter(F.array(elements), lambda found: F.size(found) == 2), F.lit(0)), F.lit(0))
+
+
+def worked_out(value: Column) -> Column:
+    """A selected column that later steps, filters included, use without working it out again."""
+    return F.explode_outer(F.array(value))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
-from sluice.functions.parsing import decimal_text, json_object
+from sluice.functions.parsing import decimal_text, json_object, worked_out
 
 
 def _nest(path: Sequence[str], inner: DataType) -> StructType:
@@ -43,7 +43,7 @@ def explode_records(documents: DataFrame, json_col: str, fields: StructType, rec
         inner = StructType([StructField(f.name, ArrayType(StringType()), True) for f in fields])
     else:
         inner = ArrayType(fields)
-    parsed = documents.select(*keep, json_object(json_col, _nest(path, inner)).alias("__doc"))
+    parsed = documents.select(*keep, worked_out(json_object(json_col, _nest(path, inner))).alias("__doc"))
     node = F.col("__doc")
     for name in path:
         node = node[name]

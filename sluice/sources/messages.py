@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-# Messages in one file of a recorded topic.
+# Messages in one file of a recorded topic, and files that a stream reads at a time, each in a task of its own.
 SLICE_ROWS = 500_000
+FILES_PER_BATCH = 8
 
 MESSAGE_SCHEMA = StructType([
     StructField("msg_offset", LongType(), True),
@@ -62,7 +63,7 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
-def record_topic(messages: DataFrame, path: str, slice_rows: int = SLICE_ROWS, least_slices: int = 4) -> str:
+def record_topic(messages: DataFrame, path: str, slice_rows: int = SLICE_ROWS, least_slices: int = 4 * FILES_PER_BATCH) -> str:
     """Write messages as a replay folder whose files hold them in order of arrival.
 
     A file stream takes older files first, so each slice is dated later than the

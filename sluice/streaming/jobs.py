@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.session import is_directory, new_work_path, use_utc
-from sluice.sources.messages import read_message_stream, record_topic
+from sluice.sources.messages import FILES_PER_BATCH, read_message_stream, record_topic
 from sluice.streaming.counts import decoded_plays, event_time_counts, processing_time_counts
 from sluice.streaming.feeds import batch_top_n, latest_counts, start_update_feed, write_batch
 from sluice.streaming.health import latest_health, start_health_feed
@@ -31,10 +31,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded topic as a stream: messages in order of arrival, one slice of them in each batch."""
+    """The recorded topic as a stream: messages in order of arrival, a bounded number of them in each batch."""
     use_utc(spark)
     path = record_topic(read_table(spark, data_dir, PLAY_MESSAGES), new_work_path(spark, "topic"))
-    return read_message_stream(spark, path, max_files_per_trigger=1)
+    return read_message_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from sluice.functions.messages import decode_play_messages
 from sluice.plans import plays
 from sluice.sources.csv import read_inferred_csv, read_typed_csv
-from sluice.sources.messages import publish_messages, read_messages
+from sluice.sources.messages import FILES_PER_BATCH, publish_messages, read_messages
+from sluice.streaming import jobs
 
 
 def test_typed_csv_keeps_unparsable_rows(spark, tmp_path):
@@ -72,3 +73,17 @@ def test_large_files_can_be_split(spark, tmp_path):
         assert split.count() == 60_000 and split.exceptAll(whole).isEmpty()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_messages_are_parsed_once(spark, small_dir):
+    """However many fields are read, and whatever they are filtered by."""
+    plan = plays.play_events_filter(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_a_batch_of_the_recorded_topic_is_read_by_several_tasks(spark, small_dir, tmp_path):
+    tasks = []
+    stream = jobs._topic(spark, small_dir)
+    stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).foreachBatch(
+        lambda batch, batch_id: tasks.append(batch.select(F.input_file_name()).distinct().count())).start().awaitTermination()
+    assert tasks == [FILES_PER_BATCH] * 4
