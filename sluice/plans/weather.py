@@ -248,12 +248,13 @@ def hourly_series(found: DataFrame, longest_gap: int = 6) -> DataFrame:
     has_reading = F.col("hour") == F.col("hour_start")
     every = every.select("station_code", "hour_start", F.unix_seconds("hour_start").alias("t"),
                          *[F.when(has_reading, F.col(c)).alias(c) for c in READING_FIELDS])
-    along = Window.partitionBy("station_code").orderBy("hour_start")
-    before, after = along.rowsBetween(Window.unboundedPreceding, 0), along.rowsBetween(0, Window.unboundedFollowing)
+    # both look back along their order: Spark extends such a frame row by row, but reads one that looks ahead anew for every row
+    before, after = (Window.partitionBy("station_code").orderBy(order("hour_start")).rowsBetween(Window.unboundedPreceding, 0)
+                     for order in (F.asc, F.desc))
 
     def between(c: str) -> Column:
         point = F.when(F.col(c).isNotNull(), F.struct("t", F.col(c).alias("v")))
-        a, b = F.last(point, ignorenulls=True).over(before), F.first(point, ignorenulls=True).over(after)
+        a, b = F.last(point, ignorenulls=True).over(before), F.last(point, ignorenulls=True).over(after)
         line = a["v"] + (b["v"] - a["v"]) * (F.col("t") - a["t"]) / (b["t"] - a["t"])
         return F.when(F.col(c).isNull() & (b["t"] - a["t"] <= longest_gap * 3600), line).alias(f"{c}_line")
 

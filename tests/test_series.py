@@ -47,6 +47,12 @@ def test_hourly_series(spark, folder, request):
         assert r.filled == filled and [r[f] for f in FIELDS] == [v if v is None else pytest.approx(v) for v in values]
 
 
+def test_no_window_looks_ahead_for_every_row(spark, small_dir):
+    """A frame that runs to the end of its partition costs the square of a station's hours."""
+    plan = weather.weather_hourly_series(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_later_responses_win_and_long_gaps_stay(spark):
     at = lambda h, m=0: dt.datetime(2026, 1, 1, h, m, tzinfo=UTC).replace(tzinfo=None)
     rows = [("a", at(20), 1, at(0), 1.0, None, 5.0), ("a", at(21), 2, at(0, 30), 2.0, None, None), ("a", at(20), 1, at(6), 8.0, 1.0, 5.0),
