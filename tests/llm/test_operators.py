@@ -168,7 +168,9 @@ def test_chat_reads_back(spark):
     formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     back = formatted.where("conv_id = 1").orderBy("position").select(chat.role_of(F.col("formatted")), chat.text_of(F.col("formatted")))
     assert [tuple(r) for r in back.collect()] == [(a, b or "") for a, b in said]
-    full = chat.written_out(chat.expand_replies(formatted), formatted).orderBy("target").collect()
+    full = chat.expand_replies(formatted).orderBy("target").collect()
+    turns = [r.formatted for r in formatted.where("conv_id = 1").orderBy("position").collect()]
+    assert [r.input for r in full] == ["".join(turns[:2]), "".join(turns)]
     assert [r.input[r.loss_start:r.loss_end] for r in full] == [r.reply for r in full]
     assert full[1].input.startswith(full[0].input)
 
