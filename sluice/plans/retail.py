@@ -30,6 +30,8 @@ INVOICE_SCHEMA = ("InvoiceNo int, StockCode string, Description string, Quantity
                   "InvoiceDate timestamp, UnitPrice float, CustomerId int, Country string")
 # Time pattern of InvoiceDate in the exports.
 INVOICE_TIME_FORMAT = "M/d/yyyy H:m"
+# Rows that one task compares when repeated rows are dropped.
+DISTINCT_TASK_ROWS = 250_000
 
 # DuckDB spelling of the invoice-number rule, used by the SQL checks below.
 _INVOICE_NO_SQL = ("CASE WHEN regexp_matches(invoice_no, '^[+-]?[0-9]+$') "
@@ -215,9 +217,15 @@ INVOICE_DISTINCT_NUMBERS_SQL = (
     f"SELECT DISTINCT {_INVOICE_NO_SQL} AS InvoiceNo FROM invoice_lines")
 
 
+def distinct_rows(table: DataFrame, task_rows: int = DISTINCT_TASK_ROWS) -> DataFrame:
+    """One copy of each distinct row.  Equal rows meet in tasks whose number grows with the table, so none holds much of it."""
+    tasks = max(1, -(-table.count() // task_rows))
+    return table.repartition(tasks, *table.columns).distinct()
+
+
 def invoice_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each distinct line (all eight columns; NULLs compare equal)."""
-    return lines(spark, data_dir).distinct()
+    return distinct_rows(lines(spark, data_dir))
 
 
 INVOICE_DISTINCT_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"

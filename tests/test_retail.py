@@ -25,6 +25,16 @@ def test_matches_sql(spark, mid_dir, odd_dir, name, which):
     assert_matches_sql(df, data_dir, sql, rel=1e-7)
 
 
+def test_distinct_lines_meet_in_small_tasks(spark, tmp_path, monkeypatch):
+    """Made-up lines, each twice: more lines make more tasks, and equal ones still meet, zeros of either sign included."""
+    monkeypatch.setattr(retail.distinct_rows, "__defaults__", (50,))
+    rows = [(k, None, price) for k in range(500) for price in (0.0, -0.0, float("nan"), float("nan"))]
+    spark.createDataFrame(rows, "quantity int, description string, unit_price double").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    found = retail.invoice_distinct_lines(spark, str(tmp_path))
+    assert found.count() == 1000
+    assert found.rdd.getNumPartitions() == 40
+
+
 @pytest.mark.parametrize("which", ["mid", "odd"])
 def test_top_quantity_lines(spark, mid_dir, odd_dir, which):
     data_dir = mid_dir if which == "mid" else odd_dir
