@@ -1,5 +1,8 @@
 """Customer analytics and trip quarantine against DuckDB."""
 
+from collections import Counter
+from itertools import permutations
+
 import pytest
 
 from sluice.operators.quality import split_by_rules
@@ -30,6 +33,17 @@ def test_pairs_need_their_share_of_all_baskets(spark):
     assert {(r.bought, r.also_bought): r.baskets for r in found if "e" not in (r.bought, r.also_bought)} == {("a", "b"): 7, ("b", "a"): 7}
 
 
+@pytest.mark.parametrize("cells", [1, 40, 1000])
+def test_pairs_are_counted_whatever_a_task_holds(spark, monkeypatch, cells):
+    """Made-up baskets of up to 12 items, counted for one first item, a few or all of them at a time."""
+    monkeypatch.setattr(customers, "PAIR_CELLS", cells)
+    baskets = {k: {f"item {k * j % 12}" for j in range(1 + k % 7)} for k in range(60)}
+    rows = [(k, item) for k, items in baskets.items() for item in items]
+    expected = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
+    found = customers.frequent_pairs(spark.createDataFrame(rows, "basket int, item string"), "basket", "item").collect()
+    assert {(r.bought, r.also_bought): r.baskets for r in found} == expected
+
+
 @pytest.mark.parametrize("values", [[3.0], [1.0, 2.0], [5.0] * 9, [1.0, 1.0, 1.0, 2.0, 3.0, 3.0, 9.0], list(map(float, range(23)))])
 def test_classes_by_rank(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
