@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from sluice.functions.parsing import epoch_seconds_to_timestamp, json_object, worked_out
 
@@ -22,23 +22,37 @@ DECODED_COLUMNS = ("kafka_partition", "msg_offset", "song_id", "event_seconds",
 
 EVENT_FIELDS = StructType([StructField(n, VariantType(), True) for n in ("song_id", "timestamp", "region", "action")])
 NUMBER = ("BIGINT", "DECIMAL", "DOUBLE")
+# The same fields with texts read as such, which is faster.  A value of another JSON type then comes as its own text,
+# so a text that could be one is looked up by type.
+TEXT_FIELDS = StructType([StructField(f.name, f.dataType if f.name == "timestamp" else StringType(), True) for f in EVENT_FIELDS])
+NOT_TEXT_PATTERN = r'^(?:[-+{\["]|true$|false$|NaN$|INF$|Infinity$|%s)'
 # The text of a number that is not a plain integer, as the message writes it.
 SONG_NUMBER_PATTERN = r'"song_id"\s*:\s*(-?\d[-+.\deE]*)'
 
 
-def event_fields(event: Column, text: Column) -> Column:
-    """The play-event struct of a message, given its parsed JSON object and its text."""
+def typed_field(event: Column, name: str, target: str, *json_types: str) -> Column:
+    """A field of a parsed JSON object if it has one of the JSON types, else NULL."""
+    kind = F.substring_index(F.schema_of_variant(event[name]), "(", 1)
+    return F.when(kind.isin(*json_types), F.try_variant_get(event[name], "$", target)).alias(name)
 
-    def field(name: str, target: str, *json_types: str) -> Column:
-        """The field if it has one of the JSON types, else NULL."""
-        kind = F.substring_index(F.schema_of_variant(event[name]), "(", 1)
-        return F.when(kind.isin(*json_types), F.try_variant_get(event[name], "$", target)).alias(name)
 
-    song = field("song_id", "string", "STRING", *NUMBER)
+def event_fields(event: Column, text: Column) -> Column:
+    """The play-event struct of a message, given its JSON object parsed as ``EVENT_FIELDS`` and its text."""
+    song = typed_field(event, "song_id", "string", "STRING", *NUMBER)
     written = F.try_element_at(F.regexp_extract_all(text, F.lit(SONG_NUMBER_PATTERN), F.lit(1)), F.lit(-1))
     fraction = song.rlike(r"^-?\d+[.eE]") & (written.try_cast("double") == song.try_cast("double"))
-    return F.struct(F.when(fraction, written).otherwise(song).alias("song_id"), field("timestamp", "double", *NUMBER),
-                    field("region", "string", "STRING"), field("action", "string", "STRING"))
+    return F.struct(F.when(fraction, written).otherwise(song).alias("song_id"), typed_field(event, "timestamp", "double", *NUMBER),
+                    typed_field(event, "region", "string", "STRING"), typed_field(event, "action", "string", "STRING"))
+
+
+def play_event(event: Column, text: Column) -> Column:
+    """The same struct, given the JSON object parsed as ``TEXT_FIELDS``; only doubtful messages are parsed again."""
+    doubtful = (event["song_id"].rlike(NOT_TEXT_PATTERN % r"\d+[.eE]|\d{19}") | event["region"].rlike(NOT_TEXT_PATTERN % r"\d")
+                | event["action"].rlike(NOT_TEXT_PATTERN % r"\d"))
+    again = F.transform(F.array(json_object(text, EVENT_FIELDS)), lambda parsed: event_fields(parsed, text))
+    return F.when(doubtful, F.get(again, F.lit(0))).otherwise(
+        F.struct(event["song_id"].alias("song_id"), typed_field(event, "timestamp", "double", *NUMBER),
+                 event["region"].alias("region"), event["action"].alias("action")))
 
 
 def decode_play_messages(messages: DataFrame, value_col: str = "msg_value",
@@ -49,8 +63,8 @@ def decode_play_messages(messages: DataFrame, value_col: str = "msg_value",
     event_time.  Malformed messages stay as rows with missing fields.
     """
     text = F.col(value_col).cast("string")
-    parsed = messages.select(*keep, text.alias("__text"), worked_out(json_object(text, EVENT_FIELDS)).alias("__json"))
-    parsed = parsed.select(*keep, worked_out(event_fields(F.col("__json"), F.col("__text"))).alias("__event"))
+    parsed = messages.select(*keep, text.alias("__text"), worked_out(json_object(text, TEXT_FIELDS)).alias("__json"))
+    parsed = parsed.select(*keep, worked_out(play_event(F.col("__json"), F.col("__text"))).alias("__event"))
     return parsed.select(
         *keep,
         F.col("__event.song_id").alias("song_id"),

@@ -97,3 +97,19 @@ def test_fields_of_the_wrong_type_are_missing(spark):
                                "kafka_partition int, msg_offset int, msg_value binary")
     got = [tuple(r)[2:6] for r in decode_play_messages(df).orderBy("msg_offset").collect()]
     assert got == [("5", 1.5, None, "play"), (None, None, "EU", None)] + [(None,) * 4] * 4
+
+
+def test_texts_that_look_like_other_json_values(spark):
+    """A text is kept as it is, and a value of another type is not taken for a text; all messages are made up for the test."""
+    cases = [
+        ('{"song_id": "1.50", "region": "5", "action": "true"}', ("1.50", "5", "true")),
+        ('{"song_id": 1.50, "region": 5, "action": true}', ("1.50", None, None)),
+        ('{"song_id": true, "region": [1], "action": {"a": 1}}', (None, None, None)),
+        ('{"song_id": "true", "region": "[1]", "action": "{}"}', ("true", "[1]", "{}")),
+        ('{"song_id": "4:33", "region": "North", "action": "-"}', ("4:33", "North", "-")),
+        ('{"song_id": 7, "region": "", "action": null}', ("7", "", None)),
+    ]
+    sent = spark.createDataFrame([(0, k, bytearray(text.encode())) for k, (text, _) in enumerate(cases)],
+                                 "kafka_partition int, msg_offset long, msg_value binary")
+    found = decode_play_messages(sent).orderBy("msg_offset").select("song_id", "region", "action").collect()
+    assert [tuple(r) for r in found] == [fields for _, fields in cases]
