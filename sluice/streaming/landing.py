@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.messages import decode_play_messages
 from sluice.operators.ranking import top_n_per_group
+from sluice.streaming.feeds import start_stateful
 
 EVENT_SCHEMA = "song_id string, event_seconds double, region string, action string, event_time timestamp"
 EVENT_COLUMNS = ("song_id", "event_seconds", "region", "action", "event_time")
@@ -30,8 +31,8 @@ def start_landing(messages: DataFrame, path: str) -> list[StreamingQuery]:
     events = (decoded.filter(F.col("event_time").isNotNull()).withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
               .dropDuplicates(["digest"]).select(*EVENT_COLUMNS))
     undecodable = decoded.filter(F.col("event_time").isNull()).select("kafka_partition", "msg_offset", "msg_value")
-    return [rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{path}/{name}-checkpoint")
-            .trigger(availableNow=True).start(f"{path}/{name}")
+    return [start_stateful(rows.writeStream.format("parquet").outputMode("append").option("path", f"{path}/{name}")
+                           .option("checkpointLocation", f"{path}/{name}-checkpoint").trigger(availableNow=True), messages.sparkSession)
             for name, rows in (("events", events), ("quarantine", undecodable))]
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.plays import rank_top_songs
 from sluice.session import folder_names
-from sluice.streaming.feeds import skip_empty
+from sluice.streaming.feeds import skip_empty, start_stateful
 
 BOARD_COLUMNS = ["window_start", "window_end", "region", "song_id", "count", "rn"]
 BOARD_SCHEMA = ("window_start timestamp, window_end timestamp, region string, song_id string, "
@@ -101,7 +101,7 @@ class TrendingLeaderboard:
                   .foreachBatch(skip_empty(self.merge)))
         if available_now:
             writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_stateful(writer, plays.sparkSession)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The current leaderboard: window_start, window_end, region, song_id, count, rn."""

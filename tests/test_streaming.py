@@ -239,3 +239,20 @@ def test_a_batch_reads_a_bounded_number_of_folders(spark, tmp_path):
         board.merge(spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, region string, song_id string, count long"), batch)
         assert len(board.folders(spark, batch)) <= 21
     assert [(r.song_id, r["count"], r.rn) for r in board.table(spark).orderBy("rn").collect()] == [("s2", 45, 1), ("s1", 44, 2), ("s0", 43, 3)]
+
+
+def test_state_has_no_more_partitions_than_the_cores_need(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    make_messages(spark, [("a", 60.0, "EU", "play", 61.0), ("b", 70.0, "EU", "play", 71.0)]).write.parquet(folder)
+    enough = 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(enough + 5))
+    try:
+        feed = start_update_feed(event_time_counts(play_stream(spark, folder)),
+                                 lambda batch, batch_id: write_batch(batch, str(tmp_path / "feed"), batch_id), str(tmp_path / "ckpt"))
+        feed.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(enough + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(tmp_path / "ckpt" / "state" / "0") if name.isdigit()]) == enough
+    assert latest_counts(spark.read.parquet(str(tmp_path / "feed"))).count() == 2
