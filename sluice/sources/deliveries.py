invoice_monthly_merge: read each delivery once

Symptom: Applying a delivery to the invoice table read the delivery's source four times: for its keys (twice), for its months and for its rows.
Evidence: Over 5.05 million lines in 24 deliveries, 553.1 million rows were read, at 3049 CPU seconds per GB of input.
Fix: DeliveredTable.apply stores the delivered rows first and takes keys and parts from the stored copy. Older parts are rewritten only if the delivery touches them.
Effect: at 1 GB of input CPU 1844 -> 996 s, shuffle 0.86 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 15.46 -> 10.22 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 340 -> 42 MB; at 6 GB of input CPU 8037 -> 5725 s, shuffle 5.21 -> 4.99 GB, spill 3.33 -> 3.31 GB, read 93.40 -> 62.00 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 772 -> 1008 MB; with hot keys, at 1 GB of input CPU 1788 -> 940 s, shuffle 0.86 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 15.98 -> 10.74 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 340 -> 42 MB.

@@ -50,22 +50,28 @@ class DeliveredTable:
         """All current rows; ``schema`` is that of the deliveries."""
         return self._read(self.parts(), schema)
 
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Add rows to ``folder``, split into parts; gives the folder of each part there."""
+        rows.withColumn(PART, self.part).write.mode("append").partitionBy(PART).parquet(folder)
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in folder_names(self.spark, folder)
+                if name.startswith(f"{PART}=")}
+
     def apply(self, delivery: DataFrame) -> None:
-        """Replace the rows of all delivered keys by the delivered rows, which are read more than once.
+        """Replace the rows of all delivered keys by the delivered rows.
 
-        Only parts that hold a delivered key, or receive rows, are written anew.
+        The delivery is read once, to store it; its keys come from the stored rows.  Only parts that hold a
+        delivered key, or receive rows, are written anew.
         """
         current, schema = self.parts(), delivery.schema
-        keys = delivery.select(F.col(self.key).alias("__key"))
+        folder = f"{self.path}/rows/{uuid.uuid4().hex}"
+        written = self._write(delivery, folder)
+        keys = self._read(written, schema).select(F.col(self.key).alias("__key")).distinct()
         same = F.col(self.key).eqNullSafe(F.col("__key"))
         held = self._read(current, schema).join(keys, same, "left_semi").select(self.part.alias("part"))
-        changed = {row.part for row in held.union(delivery.select(self.part)).distinct().collect()}
-        kept = self._read({p: f for p, f in current.items() if p in changed}, schema).join(keys, same, "left_anti")
+        changed = written.keys() | {row.part for row in held.distinct().collect()}
+        if rewritten := {p: f for p, f in current.items() if p in changed}:
+            written = self._write(self._read(rewritten, schema).join(keys, same, "left_anti"), folder)
 
-        folder = f"{self.path}/rows/{uuid.uuid4().hex}"
-        kept.unionByName(delivery).withColumn(PART, self.part).write.partitionBy(PART).parquet(folder)
-        written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in folder_names(self.spark, folder)
-                   if name.startswith(f"{PART}=")}
         parts = {p: f for p, f in current.items() if p not in changed} | written
         number = max([int(name) for name in folder_names(self.spark, f"{self.path}/lists")], default=0) + 1
         self.spark.createDataFrame(list(parts.items()), "part string, folder string").coalesce(1).write.parquet(

@@ -73,6 +73,35 @@ def test_a_delivery_counts_as_a_whole_or_not_at_all(spark, tmp_path):
     assert "01" not in table.parts()
 
 
+def test_a_delivery_is_read_once(spark, tmp_path):
+    schema = "no string, month string, item int"
+    table, read = DeliveredTable(spark, str(tmp_path), "no", F.col("month")), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    for lines in ([("a", "01", 1), ("b", "01", 2)], [("a", "02", 3), ("c", "01", 4)]):
+        table.apply(spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(counted), schema))
+    assert read.value == 4
+    assert sorted(tuple(r) for r in table.read(schema).collect()) == [("a", "02", 3), ("b", "01", 2), ("c", "01", 4)]
+
+
+def test_deliveries_without_key_part_or_rows(spark, tmp_path):
+    """Lines without a key replace each other, and an empty delivery changes nothing."""
+    schema = "no string, month string, item int"
+    table = DeliveredTable(spark, str(tmp_path), "no", F.col("month"))
+    steps = [([], []),
+             ([(None, "01", 1), (None, None, 2), ("a", None, 3), ("a", None, 3)], [1, 2, 3, 3]),
+             ([], [1, 2, 3, 3]),
+             ([(None, "02", 4), (None, "02", 4)], [3, 3, 4, 4]),
+             ([("a", "02", 5)], [4, 4, 5])]
+    for lines, expected in steps:
+        table.apply(spark.createDataFrame(lines, schema))
+        assert sorted(r.item for r in table.read(schema).collect()) == expected
+    assert list(table.parts()) == ["02"]
+
+
 def test_drift_over_many_ranges(spark):
     """With values spread over several tasks, distances equal those counted directly."""
     rng = random.Random(3)
