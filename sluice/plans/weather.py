weather_hourly_series: order the hours once, add missing hours last

Symptom: Tasks that fill gaps in a station's hours held a lot of memory and spilled to disk.
Evidence: That stage sorted all hours three times, two of them with the missing hours already added. On 100 copies of the sf0.1 responses (14 million hours, 4 tasks at a time in a 2 GB heap), it spilled 2388 of the query's 2815 MB; over the large input a task held up to 361 MB.
Fix: All windows use one order of the hours that have a reading and look ahead no further than a gap that is filled. Missing hours are added after the windows.
Effect: at 1 GB of input CPU 594 -> 399 s, shuffle 0.72 -> 0.72 GB, spill 0.95 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 1745 -> 168 MB; at 6 GB of input CPU 2301 -> 1164 s, shuffle 4.41 -> 4.41 GB, spill 13.94 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 71 -> 40 s, peak JVM execution memory of a task 4563 -> 604 MB; with hot keys, at 1 GB of input CPU 574 -> 366 s, shuffle 0.60 -> 0.60 GB, spill 0.74 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1611 -> 168 MB.

@@ -241,22 +241,32 @@ def hourly_series(found: DataFrame, longest_gap: int = 6) -> DataFrame:
     hours = (found.filter("station_code IS NOT NULL AND reading_time IS NOT NULL")
              .groupBy("station_code", F.date_trunc("hour", "reading_time").alias("hour")).agg(newest))
     in_order = Window.partitionBy("station_code").orderBy("hour")
+    # the next hour first: columns that only the frames below need are then made after the shuffle
     hours = hours.select("station_code", "hour", *[F.col(f"r.{c}").alias(c) for c in READING_FIELDS],
                          F.lead("hour").over(in_order).alias("next_hour"))
+    # Spark extends a frame from the first row on row by row, but reads one that looks ahead anew for every row, so that one
+    # has only as many rows as a gap that is filled
+    before, after = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(1, max(1, longest_gap))
+
+    def neighbours(c: str) -> list[Column]:
+        """The latest value of ``c`` up to this hour and the next one after it, each with its hour."""
+        known_at = F.when(F.col(c).isNotNull(), F.col("hour"))
+        return [F.last(c, ignorenulls=True).over(before).alias(f"{c}_before"),
+                F.last(known_at, ignorenulls=True).over(before).alias(f"{c}_before_at"),
+                F.first(c, ignorenulls=True).over(after).alias(f"{c}_after"),
+                F.first(known_at, ignorenulls=True).over(after).alias(f"{c}_after_at")]
+
+    hours = hours.select("*", *[column for c in READING_FIELDS for column in neighbours(c)])
+    # hours without a reading are added last, so that no task has to sort or keep them
     until = F.coalesce(F.col("next_hour") - F.expr("INTERVAL 1 HOUR"), F.col("hour"))
     every = hours.select("*", F.explode(F.sequence("hour", until, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     has_reading = F.col("hour") == F.col("hour_start")
-    every = every.select("station_code", "hour_start", F.unix_seconds("hour_start").alias("t"),
-                         *[F.when(has_reading, F.col(c)).alias(c) for c in READING_FIELDS])
-    # both look back along their order: Spark extends such a frame row by row, but reads one that looks ahead anew for every row
-    before, after = (Window.partitionBy("station_code").orderBy(order("hour_start")).rowsBetween(Window.unboundedPreceding, 0)
-                     for order in (F.asc, F.desc))
+    every = every.withColumns({c: F.when(has_reading, F.col(c)) for c in READING_FIELDS})
 
     def between(c: str) -> Column:
-        point = F.when(F.col(c).isNotNull(), F.struct("t", F.col(c).alias("v")))
-        a, b = F.last(point, ignorenulls=True).over(before), F.last(point, ignorenulls=True).over(after)
-        line = a["v"] + (b["v"] - a["v"]) * (F.col("t") - a["t"]) / (b["t"] - a["t"])
-        return F.when(F.col(c).isNull() & (b["t"] - a["t"] <= longest_gap * 3600), line).alias(f"{c}_line")
+        t, a, b = (F.unix_seconds(at) for at in ("hour_start", f"{c}_before_at", f"{c}_after_at"))
+        line = F.col(f"{c}_before") + (F.col(f"{c}_after") - F.col(f"{c}_before")) * (t - a) / (b - a)
+        return F.when(F.col(c).isNull() & (b - a <= longest_gap * 3600), line).alias(f"{c}_line")
 
     lines = every.select("*", *[between(c) for c in READING_FIELDS])
     filled = F.greatest(*[F.col(f"{c}_line").isNotNull() for c in READING_FIELDS])

@@ -53,6 +53,34 @@ def test_no_window_looks_ahead_for_every_row(spark, small_dir):
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
 
 
+def test_hours_are_put_in_order_once(spark, small_dir):
+    """Besides the two steps that choose the newest reading, one sort serves all windows, and only hours with a reading pass it."""
+    plan = weather.weather_hourly_series(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [station_code") == 3
+    assert plan.index("Generate explode(sequence(") < plan.index("Window [")
+
+
+SERIES_SCHEMA = ("station_code string, requested_at timestamp, response_id long, reading_time timestamp, "
+                 "temperature double, humidity double, wind_speed double")
+
+
+@pytest.mark.parametrize("longest_gap, expected", [
+    (0, [1, None, 3, None, None, 6]), (1, [1, None, 3, None, None, 6]), (2, [1, 2, 3, None, None, 6]), (3, [1, 2, 3, 4, 5, 6])])
+def test_gaps_with_and_without_a_reading(spark, longest_gap, expected):
+    """A gap is filled alike whether its hours have an empty reading or none; rows without a station or time don't count."""
+    at = lambda h: dt.datetime(2026, 1, 1, h)
+    rows = [("a", at(20), 1, at(h), v, None, v) for h, v in ((0, 1.0), (1, None), (2, 3.0), (4, None), (5, 6.0))]
+    rows += rows[:3] + [(None, at(20), 1, at(1), 9.0, 9.0, 9.0), ("a", at(20), 1, None, 9.0, 9.0, 9.0), ("b", at(20), 1, at(3), None, None, None)]
+    found = weather.hourly_series(spark.createDataFrame(rows, SERIES_SCHEMA), longest_gap).orderBy("station_code", "hour_start").collect()
+    assert [r.temperature for r in found[:-1]] == [r.wind_speed for r in found[:-1]] == expected
+    assert [r.filled for r in found[:-1]] == [v is not None and h in (1, 3, 4) for h, v in enumerate(expected)]
+    assert all(r.humidity is None for r in found) and tuple(found[-1]) == ("b", at(3), None, None, None, False)
+
+
+def test_series_of_no_readings(spark):
+    assert weather.hourly_series(spark.createDataFrame([], SERIES_SCHEMA)).collect() == []
+
+
 def test_later_responses_win_and_long_gaps_stay(spark):
     at = lambda h, m=0: dt.datetime(2026, 1, 1, h, m, tzinfo=UTC).replace(tzinfo=None)
     rows = [("a", at(20), 1, at(0), 1.0, None, 5.0), ("a", at(21), 2, at(0, 30), 2.0, None, None), ("a", at(20), 1, at(6), 8.0, 1.0, 5.0),
